@@ -58,6 +58,33 @@ def expand_promotions(promotions: DataFrame, from_date: str, to_date: str) -> Da
     )
 
 
+def expand_promotions_within(promotions: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Like :func:`expand_promotions`, clipped per store to ``[lo, hi]`` from ``ranges``.
+
+    ``ranges`` holds one row per store (``store, lo, hi``), typically the
+    store's history bounds extended to the forecast horizon, so each store
+    expands only the days its jobs can use.
+    """
+    clipped = (
+        valid_intervals(promotions)
+        .join(ranges.select("store", "lo", "hi"), "store")
+        .select(
+            "store",
+            "promo_name",
+            "promo_type",
+            F.greatest(F.col("start_date"), F.col("lo")).alias("s"),
+            F.least(F.col("end_date"), F.col("hi")).alias("e"),
+        )
+        .where(F.col("s") <= F.col("e"))
+    )
+    days = clipped.select(
+        "store", "promo_name", "promo_type", F.explode(F.sequence("s", "e")).alias("date")
+    )
+    return days.groupBy("store", "promo_name", "date").agg(
+        F.coalesce(F.min("promo_type"), F.lit("")).alias("promo_type")
+    )
+
+
 def first_start(promotions: DataFrame) -> DataFrame:
     """Earliest start of each store's promotion name over its non-reversed intervals, before clipping."""
     return valid_intervals(promotions).groupBy("store", "promo_name").agg(

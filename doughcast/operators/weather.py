@@ -43,7 +43,7 @@ def flatten_weather(payloads: DataFrame) -> DataFrame:
         "store",
         "source",
         "fetched_at",
-        F.try_to_date(F.col("time_text"), F.lit("yyyy-MM-dd")).alias("date"),
+        F.try_to_date(F.col("time_text"), "yyyy-MM-dd").alias("date"),
         F.get(F.col("t_arr"), F.col("pos")).alias("temp_max"),
         F.get(F.col("p_arr"), F.col("pos")).alias("precip"),
     )
