@@ -1,0 +1,112 @@
+"""Model matrix: from wide feature rows to an MLlib feature vector, per store.
+
+Product and weekday are categorical. Their vocabularies (trimmed names in
+code-point order) are learned from a store's training rows and stored with the
+model; a value never seen in training maps to one extra slot, which the
+trees treat as its own category (the one-hot view of it is all zeros).
+Missing weather is imputed with the training mean, plus a missing flag, so
+tree fitting never sees a null or NaN.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from doughcast.functions.parse import strip_ws
+from doughcast.operators.weather import MEASURES
+
+# Columns of the ordered feature list that are categorical.
+CATEGORICAL = ("product", "day")
+
+
+@dataclass
+class Design:
+    """Everything needed to turn feature rows of one store into model vectors."""
+
+    store: str
+    numeric: list[str]
+    product_vocab: list[str]
+    day_vocab: list[str]
+    fill: dict[str, float] = field(default_factory=dict)
+
+    @property
+    def columns(self) -> list[str]:
+        """Vector slots in order: the two categorical slots, numeric features, missing flags."""
+        return ["product_slot", "day_slot", *self.numeric, *[f"{m}_missing" for m in MEASURES]]
+
+    def to_json(self) -> dict:
+        return {
+            "store": self.store,
+            "numeric": self.numeric,
+            "product_vocab": self.product_vocab,
+            "day_vocab": self.day_vocab,
+            "fill": self.fill,
+        }
+
+    @staticmethod
+    def from_json(d: dict) -> "Design":
+        return Design(d["store"], d["numeric"], d["product_vocab"], d["day_vocab"], d["fill"])
+
+    def max_categories(self) -> int:
+        return max(len(self.product_vocab), len(self.day_vocab)) + 1
+
+
+def _slot(values: list[str], col: F.Column) -> F.Column:
+    """0-based vocabulary position, or ``len(values)`` for an unseen value."""
+    if not values:
+        return F.lit(0.0)
+    lookup = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(float(i)))])
+    return F.coalesce(F.try_element_at(lookup, col), F.lit(float(len(values))))
+
+
+def vector_metadata(design: Design) -> dict:
+    """ML attribute metadata marking the two categorical slots as nominal."""
+    cols = design.columns
+    nominal = [
+        {"idx": 0, "name": "product_slot", "vals": [str(i) for i in range(len(design.product_vocab) + 1)]},
+        {"idx": 1, "name": "day_slot", "vals": [str(i) for i in range(len(design.day_vocab) + 1)]},
+    ]
+    numeric = [{"idx": i, "name": c} for i, c in enumerate(cols) if i >= 2]
+    return {"ml_attr": {"attrs": {"nominal": nominal, "numeric": numeric}, "num_attrs": len(cols)}}
+
+
+def learn_design(train: DataFrame, store: str, feature_list: list[str]) -> Design:
+    """Learn vocabularies and imputation values from one store's training rows.
+
+    Only distinct names and two means reach the driver: values bounded by the
+    catalogue and the calendar, never by the number of rows.
+    """
+    numeric = [f for f in feature_list if f not in CATEGORICAL]
+    products = sorted(
+        r["v"] for r in train.select(strip_ws(F.col("product")).alias("v")).distinct().collect()
+    )
+    days = sorted(r["v"] for r in train.select(strip_ws(F.col("day")).alias("v")).distinct().collect())
+    means = train.agg(*[F.avg(m).alias(m) for m in MEASURES]).first()
+    fill = {m: float(means[m]) if means[m] is not None else 0.0 for m in MEASURES}
+    return Design(store, numeric, products, days, fill)
+
+
+def design_matrix(rows: DataFrame, design: Design, keep: list[str]) -> DataFrame:
+    """Rows of one store with a ``features`` vector; ``keep`` columns are carried along."""
+    exprs = [
+        _slot(design.product_vocab, strip_ws(F.col("product"))).alias("product_slot"),
+        _slot(design.day_vocab, strip_ws(F.col("day"))).alias("day_slot"),
+    ]
+    for c in design.numeric:
+        v = F.col(c).cast("double")
+        if c in MEASURES:
+            v = F.coalesce(v, F.lit(design.fill.get(c, 0.0)))
+        else:
+            v = F.coalesce(v, F.lit(0.0))
+        exprs.append(v.alias(c))
+    for m in MEASURES:
+        exprs.append(F.col(m).isNull().cast("double").alias(f"{m}_missing"))
+    x = rows.select(*keep, *exprs)
+    assembled = VectorAssembler(inputCols=design.columns, outputCol="features").transform(x)
+    return assembled.select(
+        *keep, F.col("features").alias("features", metadata=vector_metadata(design))
+    )

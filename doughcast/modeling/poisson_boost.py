@@ -1,0 +1,133 @@
+"""Gradient boosting with Poisson loss on MLlib regression trees (Newton boosting).
+
+MLlib's ``GBTRegressor`` offers squared and absolute loss only. Poisson
+boosting is built here from weighted ``DecisionTreeRegressor`` fits, each one
+a distributed MLlib job:
+
+* start from ``f = log(mean(y))``;
+* each round, with ``mu = exp(f)``, fit a tree to ``(y - mu) / mu`` with
+  weight ``mu``; a leaf's weighted mean is then ``sum(y - mu) / sum(mu)``, the
+  Newton step of the Poisson log-likelihood in log space;
+* add the shrunken tree output to ``f``. As in MLlib's own boosting, the
+  first tree is added with weight 1 and later trees with the learning rate.
+
+The margin column is checkpointed every few rounds to keep the lineage short.
+Predictions are ``exp(f)``, the expected count.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+import os
+from dataclasses import dataclass
+
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Bounds of the log-mean margin, guarding against a vanishing mean.
+MARGIN_FLOOR = -20.0
+CHECKPOINT_EVERY = 5
+
+
+@dataclass
+class PoissonBoostModel:
+    init: float
+    steps: list[float]
+    trees: list[DecisionTreeRegressionModel]
+    cap: float = 50.0
+
+    def margin(self, df: DataFrame, features_col: str = "features") -> DataFrame:
+        """Add the log-mean margin ``_f`` for each row."""
+        out = df.withColumn("_f", F.lit(self.init))
+        for i, (w, tree) in enumerate(zip(self.steps, self.trees)):
+            pcol = f"_t{i}"
+            out = tree.copy().setFeaturesCol(features_col).setPredictionCol(pcol).transform(out)
+            out = out.withColumn("_f", clamp(F.col("_f") + F.lit(w) * F.col(pcol), self.cap)).drop(pcol)
+        return out
+
+    def transform(self, df: DataFrame, features_col: str = "features", prediction_col: str = "prediction") -> DataFrame:
+        """Add the predicted mean count."""
+        return self.margin(df, features_col).withColumn(prediction_col, F.exp("_f")).drop("_f")
+
+    def save(self, path: str) -> None:
+        for i, t in enumerate(self.trees):
+            t.write().overwrite().save(os.path.join(path, f"tree_{i:04d}"))
+        meta = {"init": self.init, "steps": self.steps, "n": len(self.trees), "cap": self.cap}
+        spark_write_text(path, json.dumps(meta))
+
+    @staticmethod
+    def load(path: str) -> "PoissonBoostModel":
+        meta = json.loads(spark_read_text(path))
+        trees = [DecisionTreeRegressionModel.load(os.path.join(path, f"tree_{i:04d}")) for i in range(meta["n"])]
+        return PoissonBoostModel(meta["init"], meta["steps"], trees, meta["cap"])
+
+
+def clamp(f: F.Column, cap: float) -> F.Column:
+    """Keep the margin within ``[MARGIN_FLOOR, cap]``."""
+    return F.least(F.greatest(f, F.lit(MARGIN_FLOOR)), F.lit(cap))
+
+
+def spark_write_text(path: str, text: str) -> None:
+    """Write a small metadata document next to the model parts, through Spark's file system layer."""
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(
+        os.path.join(path, "meta")
+    )
+
+
+def spark_read_text(path: str) -> str:
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    return spark.read.text(os.path.join(path, "meta")).first()["value"]
+
+
+def fit_poisson_boost(
+    df: DataFrame,
+    label_col: str,
+    features_col: str = "features",
+    iterations: int = 20,
+    learning_rate: float = 0.05,
+    max_depth: int = 5,
+    max_bins: int = 32,
+    min_leaf_rows: int = 20,
+    seed: int = 42,
+) -> PoissonBoostModel:
+    """Fit Newton-boosted trees with Poisson loss to a non-negative label."""
+    base = df.select(F.col(features_col).alias("features"), F.col(label_col).cast("double").alias("y"))
+    stats = base.agg(F.avg("y").alias("m"), F.max("y").alias("mx")).first()
+    mean = stats["m"] or 0.0
+    if mean <= 0:
+        return PoissonBoostModel(MARGIN_FLOOR, [], [])
+    init = math.log(mean)
+    cap = math.log((stats["mx"] or 1.0) + 1.0) + 3.0
+    state = base.withColumn("f", F.lit(init))
+    trees: list[DecisionTreeRegressionModel] = []
+    steps: list[float] = []
+    for i in range(iterations):
+        mu = F.exp(F.col("f"))
+        work = state.withColumn("w", mu).withColumn("z", (F.col("y") - mu) / mu)
+        tree = DecisionTreeRegressor(
+            featuresCol="features",
+            labelCol="z",
+            weightCol="w",
+            maxDepth=max_depth,
+            maxBins=max_bins,
+            minInstancesPerNode=min_leaf_rows,
+            seed=seed + i,
+        ).fit(work)
+        step = 1.0 if i == 0 else learning_rate
+        trees.append(tree)
+        steps.append(step)
+        state = (
+            tree.setPredictionCol("_p").transform(work)
+            .withColumn("f", clamp(F.col("f") + F.lit(step) * F.col("_p"), cap))
+            .select("features", "y", "f")
+        )
+        if (i + 1) % CHECKPOINT_EVERY == 0:
+            state = state.checkpoint(eager=True)
+    return PoissonBoostModel(init, steps, trees, cap)
