@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 # Leading and trailing white space, Unicode-aware (the full-width space included).
 _EDGE_WS = r"(?U)^\s+|\s+$"
 
-# Accepted sale-date layouts: dash, slash or no separator, then an optional time.
-_DATE_DASH = r"^(\d{4})-(\d{2})-(\d{2})( \d{2}:\d{2}:\d{2})?$"
-_DATE_SLASH = r"^(\d{4})/(\d{2})/(\d{2})( \d{2}:\d{2}:\d{2})?$"
-_DATE_PLAIN = r"^(\d{4})(\d{2})(\d{2})( \d{2}:\d{2}:\d{2})?$"
+# Accepted sale-date layouts: year, month, day with one consistent separator
+# ("-", "/" or none, enforced by the back-reference), then an optional time.
+_DATE = r"^(\d{4})([-/]?)(\d{2})\2(\d{2})( \d{2}:\d{2}:\d{2})?$"
+# A valid time of day, for the optional time part.
+_TIME = r" ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 
 # Accepted quantity text: optional sign, digits, optional decimal fraction.
 _QTY = r"^[+-]?\d+(\.\d+)?$"
@@ -36,32 +37,22 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_WS, "")
 
 
-def _canonical_date_text(s: Column) -> Column:
-    """Rewrite an accepted layout as ``yyyy-MM-dd HH:mm:ss``; null otherwise."""
-    out = None
-    for pattern in (_DATE_DASH, _DATE_SLASH, _DATE_PLAIN):
-        canon = F.concat(
-            F.regexp_extract(s, pattern, 1), F.lit("-"),
-            F.regexp_extract(s, pattern, 2), F.lit("-"),
-            F.regexp_extract(s, pattern, 3), F.lit(" "),
-            F.when(F.regexp_extract(s, pattern, 4) == "", F.lit("00:00:00"))
-            .otherwise(F.trim(F.regexp_extract(s, pattern, 4))),
-        )
-        branch = F.when(s.rlike(pattern), canon)
-        out = branch if out is None else F.coalesce(out, branch)
-    return out
+def parse_sale_date(raw: Column, stripped: bool = False) -> Column:
+    """Typed sale date from exported text, or null when the text does not parse.
 
+    Only the calendar date is parsed (``try_to_date``), so no session time
+    zone is involved; an impossible date such as 2023-02-30 gives null.
+    ``stripped`` says that surrounding white space is already removed.
+    """
+    s = raw if stripped else strip_ws(raw)
+    time_part = F.regexp_extract(s, _DATE, 5)
+    ok = s.rlike(_DATE) & ((time_part == "") | time_part.rlike(_TIME))
+    return F.when(ok, F.try_to_date(F.regexp_replace(s, _DATE, "$1-$3-$4"), "yyyy-MM-dd"))
 
-def parse_sale_date(raw: Column) -> Column:
-    """Typed sale date from exported text, or null when the text does not parse."""
-    canon = _canonical_date_text(strip_ws(raw))
-    ts = F.try_to_timestamp(canon, F.lit("yyyy-MM-dd HH:mm:ss"))
-    return F.to_date(ts)
 
-
-def parse_qty(raw: Column) -> Column:
+def parse_qty(raw: Column, stripped: bool = False) -> Column:
     """Quantity as a double, or null when the text is not a plain decimal number."""
-    s = strip_ws(raw)
+    s = raw if stripped else strip_ws(raw)
     return F.when(s.rlike(_QTY), s.try_cast("double"))
 
 

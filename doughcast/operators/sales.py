@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doughcast.functions.parse import empty_as_null, parse_qty, parse_sale_date, valid_product
+from doughcast.functions.parse import empty_as_null, parse_qty, parse_sale_date, strip_ws, valid_product
 
 KEY = ["store", "date", "product"]
 
@@ -24,14 +24,32 @@ ALL_PRODUCTS = "(전체)"
 
 
 def parsed_lines(pos_lines: DataFrame) -> DataFrame:
-    """Raw lines with typed date, quantity and product, before any row is dropped."""
-    return pos_lines.select(
+    """Raw lines with typed date, quantity and product, before any row is dropped.
+
+    White space is stripped once in its own projection. The typed values are
+    produced by a one-element ``inline`` generator: a filter on them can then
+    be neither inlined into a second copy of the parsing expressions nor
+    pushed below a preceding exchange, so every line is parsed exactly once,
+    in parallel.
+    """
+    stripped = pos_lines.select(
+        "line_id", "store", "sale_date", "product_name", "product_code", "qty", "exported_at",
+        strip_ws(F.col("sale_date")).alias("_sd"),
+        strip_ws(F.col("qty")).alias("_sq"),
+    )
+    typed = F.inline(F.array(F.struct(
+        parse_sale_date(F.col("_sd"), stripped=True).alias("date"),
+        parse_qty(F.col("_sq"), stripped=True).alias("qty_value"),
+    )))
+    return stripped.select(
+        "line_id", "store", "sale_date", "product_name", "product_code", "qty", "exported_at", typed
+    ).select(
         "line_id",
         "store",
-        parse_sale_date(F.col("sale_date")).alias("date"),
+        "date",
         F.col("product_name").alias("product"),
         empty_as_null(F.col("product_code")).alias("product_code"),
-        parse_qty(F.col("qty")).alias("qty"),
+        F.col("qty_value").alias("qty"),
         "sale_date",
         "product_name",
         F.col("qty").alias("qty_text"),

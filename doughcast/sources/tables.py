@@ -27,11 +27,32 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# Fact tables whose per-row parsing is worth spreading when they arrive in few splits.
+FACT_TABLES = ("pos_lines", "forecasts")
+
+
+def spread_if_few_splits(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives in fewer splits than the session has cores.
+
+    A file with a single row group is read by one task, and everything up to
+    the first shuffle (parsing, cleaning, partial aggregation) would run in
+    that task. When the scan already has at least as many splits as cores, as
+    any large table on a cluster does, the plan is left untouched.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table from a data folder."""
     if name not in TABLES:
         raise ValueError(f"unknown table {name!r}")
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    if name in FACT_TABLES:
+        df = spread_if_few_splits(spark, df)
+    return df
 
 
 class Tables:
