@@ -105,7 +105,7 @@ def fit_poisson_boost(
         return PoissonBoostModel(MARGIN_FLOOR, [], [])
     init = math.log(mean)
     cap = math.log((stats["mx"] or 1.0) + 1.0) + 3.0
-    state = base.withColumn("f", F.lit(init))
+    state = base.withColumn("f", F.lit(init)).persist()
     trees: list[DecisionTreeRegressionModel] = []
     steps: list[float] = []
     for i in range(iterations):
@@ -123,6 +123,7 @@ def fit_poisson_boost(
         step = 1.0 if i == 0 else learning_rate
         trees.append(tree)
         steps.append(step)
+        previous = state
         state = (
             tree.setPredictionCol("_p").transform(work)
             .withColumn("f", clamp(F.col("f") + F.lit(step) * F.col("_p"), cap))
@@ -130,4 +131,7 @@ def fit_poisson_boost(
         )
         if (i + 1) % CHECKPOINT_EVERY == 0:
             state = state.checkpoint(eager=True)
+        state = state.persist()
+        previous.unpersist()
+    state.unpersist()
     return PoissonBoostModel(init, steps, trees, cap)

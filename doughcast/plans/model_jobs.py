@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -265,37 +266,41 @@ def backtest_forecast(
     last_base: str = "2025-12-22",
     horizon: int = HORIZON,
     settings: ModelSettings = DEFAULT_SETTINGS,
+    base_parallelism: int = 4,
 ) -> DataFrame:
     """Rolling-origin back-test: refit per weekly base date on earlier days only, score 7 days.
 
     For base ``b`` the models see demand before ``b`` and weather payloads
-    fetched before ``b`` only. Each base date's scored rows are written to
-    the job folder as they finish, and the summary is computed from that
-    table, so the lineage of one base never grows into the next.
+    fetched before ``b`` only. Base dates are independent and run
+    concurrently; each one's scored rows are written to the job folder as
+    it finishes, and the summary is computed from that table, so the lineage
+    of one base never grows into the next.
     """
     t = Tables(spark, data_dir)
     daily = sales.daily_demand(sales.clean_lines(t.pos_lines))
     out_dir = job_dir(spark, "backtest", os.path.basename(os.path.normpath(data_dir)))
-    written = []
-    for b in mondays(first_base, last_base):
+
+    def one_base(b: str) -> str | None:
         fc = forecast_frame(t, b, horizon, settings, as_of=b)
         if fc is None:
-            continue
+            return None
         base = sales.trailing_baseline(daily, b, BASELINE_DAYS)
         rows = (
             fc.join(daily.select("store", "date", "product", "qty"), ["store", "date", "product"])
             .join(base.select("store", "product", "baseline_qty"), ["store", "product"], "left")
             .select(
                 "store",
-                F.lit(b).cast("date").alias("base_date"),
                 F.greatest(F.col("qty"), F.lit(0.0)).alias("y"),
                 "predicted_qty",
                 F.coalesce(F.col("baseline_qty"), F.lit(0.0)).alias("baseline_qty"),
             )
         )
         path = os.path.join(out_dir, f"base_date={b}")
-        rows.drop("base_date").write.mode("overwrite").parquet(path)
-        written.append(path)
+        rows.write.mode("overwrite").parquet(path)
+        return path
+
+    with ThreadPoolExecutor(max_workers=max(1, base_parallelism)) as pool:
+        written = [p for p in pool.map(one_base, mondays(first_base, last_base)) if p is not None]
     schema = "store string, base_date date, rows bigint, model_mse double, baseline_mse double"
     if not written:
         return spark.createDataFrame([], schema)
@@ -305,3 +310,59 @@ def backtest_forecast(
         F.avg((F.col("predicted_qty") - F.col("y")) ** 2).alias("model_mse"),
         F.avg((F.col("baseline_qty") - F.col("y")) ** 2).alias("baseline_mse"),
     )
+
+
+MODEL_TYPES = ("poisson", "boosted")
+
+
+def compare_model_types(
+    t: Tables,
+    daily: DataFrame,
+    weather_rows: DataFrame,
+    holdout_start: str,
+    holdout_days: int = HOLDOUT_DAYS,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Fit both model types for every store of a daily demand table and score a hold-out.
+
+    ``daily`` holds ``(store, date, product, qty)`` and ``weather_rows`` one
+    weather row per store and date. Days before ``holdout_start`` train; the
+    next ``holdout_days`` days are held out. Each store gets one model of each
+    type, with that type's feature list and training rules (Poisson fits skip
+    rows without weather). One row per store and model type with hold-out
+    rows: mean squared errors of the floored unit predictions and of the
+    trailing baseline before the hold-out.
+    """
+    rows = model_rows(feature_rows(t, daily, weather_rows)).join(
+        t.stores.select("store", "log_target"), "store"
+    )
+    start = F.lit(holdout_start).cast("date")
+    clipped = F.greatest(F.col("qty"), F.lit(0.0))
+    train = rows.where(F.col("date") < start).withColumn(
+        "target", F.when(F.col("log_target"), F.log1p(clipped)).otherwise(clipped)
+    ).checkpoint(eager=True)
+    hold = rows.where((F.col("date") >= start) & (F.col("date") < F.date_add(start, holdout_days)))
+    stores = sorted(r["store"] for r in train.select("store").distinct().collect())
+    log_flags = {r["store"]: bool(r["log_target"]) for r in t.stores.select("store", "log_target").collect()}
+    base = sales.trailing_baseline(daily, holdout_start, BASELINE_DAYS)
+    parts = []
+    for mt in MODEL_TYPES:
+        lists = _feature_lists_for_type(t, mt)
+        weather_ok = F.col("temp_max").isNotNull() & F.col("precip").isNotNull()
+        typed_train = train.where(weather_ok) if mt == "poisson" else train
+        info = [{"store": s, "model_type": mt, "log_target": log_flags[s]} for s in stores]
+        models = fit_stores(typed_train, info, lists, settings)
+        scored = score_rows(hold, models, ["store", "date", "product", "qty"])
+        parts.append(evaluate(scored, base, t.stores, ["store"]).withColumn("model_type", F.lit(mt)))
+    out = parts[0].unionByName(parts[1])
+    return out.select("store", "model_type", "holdout_rows", "model_mse", "baseline_mse")
+
+
+def _feature_lists_for_type(t: Tables, model_type: str) -> dict[str, list[str]]:
+    """Feature lists of every store as if the store used ``model_type``."""
+    stores = t.stores.withColumn("model_type", F.lit(model_type))
+    fl = features.feature_lists(stores, t.promotions).collect()
+    out: dict[str, list[tuple[int, str]]] = {}
+    for r in fl:
+        out.setdefault(r["store"], []).append((r["position"], r["feature"]))
+    return {s: [f for _, f in sorted(v)] for s, v in out.items()}
