@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doughcast.operators import calendar, features, products, promotions, sales, weather
 from doughcast.plans.sales_jobs import _WS, CLEAN_LINES_SQL, DAILY_DEMAND_SQL, clean, daily_demand
+from doughcast.session import materialize
 from doughcast.sources.tables import Tables
 from doughcast.functions.tags import TAG_PATTERNS
 
@@ -22,6 +23,21 @@ HORIZON = 7
 # Shared building blocks
 
 
+def daily_table(t: Tables) -> DataFrame:
+    """Daily demand of the folder, written once per job to the shared folder and read back.
+
+    Feature and model jobs read daily demand in many branches (store-days,
+    bounds, product lists, tags, training keys). Each branch prunes columns
+    differently, so without a written table every branch would scan and parse
+    the raw lines again. One write turns that into one parse and many small
+    scans of the much smaller daily table.
+    """
+    if "daily" not in t.derived:
+        daily = sales.daily_demand(sales.clean_lines(t.pos_lines))
+        t.derived["daily"] = materialize(t.spark, daily, "daily_demand")
+    return t.derived["daily"]
+
+
 def store_dates(daily: DataFrame) -> DataFrame:
     """Distinct ``(store, date)`` pairs of a keyed table."""
     return daily.select("store", "date").distinct()
@@ -219,10 +235,9 @@ def merge_prefer_right(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-level features per store and sales date."""
     t = Tables(spark, data_dir)
-    c = clean(spark, data_dir)
-    d = sales.daily_demand(c)
+    d = daily_table(t)
     day = features.store_day_features(
-        store_dates(d), sales.history_bounds(c), t.stores, t.holidays,
+        store_dates(d), key_bounds(d), t.stores, t.holidays,
         promotions.expand_promotions(t.promotions, PROMO_FROM, PROMO_TO),
         daily_weather(t.weather_payloads),
     )
@@ -235,7 +250,7 @@ def store_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide model features for every daily demand key of the history."""
     t = Tables(spark, data_dir)
-    rows = feature_rows(t, daily_demand(spark, data_dir), daily_weather(t.weather_payloads))
+    rows = feature_rows(t, daily_table(t), daily_weather(t.weather_payloads))
     return features.finalize_features(rows)
 
 
@@ -244,7 +259,8 @@ def grid_features(
 ) -> DataFrame:
     """The same wide features for the forecast grid of every product over the horizon."""
     t = Tables(spark, data_dir)
-    grid = features.prediction_grid(sales.forecast_products(clean(spark, data_dir)), base_date, horizon)
+    products = daily_table(t).select("store", "product").distinct()
+    grid = features.prediction_grid(products, base_date, horizon)
     rows = feature_rows(t, grid, daily_weather(t.weather_payloads))
     return features.finalize_features(rows)
 

@@ -21,8 +21,8 @@ from doughcast.modeling.store_models import (
 )
 from doughcast.operators import features, sales
 from doughcast.operators.orders import order_quantities
-from doughcast.plans.feature_jobs import BASE_DATE, HORIZON, daily_weather, feature_rows
-from doughcast.session import job_dir
+from doughcast.plans.feature_jobs import BASE_DATE, HORIZON, daily_table, daily_weather, feature_rows
+from doughcast.session import job_dir, materialize
 from doughcast.sources.tables import Tables
 
 # Default cutoff of the hold-out checks, and their length in days.
@@ -44,10 +44,10 @@ def training_frame(t: Tables, cutoff: str, as_of: str | None = None) -> DataFram
     """Feature rows with ``target`` for every daily demand key before ``cutoff``.
 
     ``target`` is ``max(qty, 0)``, on log1p where the store's ``log_target`` is
-    set. Poisson stores drop rows with missing weather. The frame is
-    checkpointed because every store's fit reads it.
+    set. Poisson stores drop rows with missing weather. The frame is written
+    once, partitioned by store, because every store's fit reads it.
     """
-    daily = sales.daily_demand(sales.clean_lines(t.pos_lines)).where(F.col("date") < F.lit(cutoff).cast("date"))
+    daily = daily_table(t).where(F.col("date") < F.lit(cutoff).cast("date"))
     rows = model_rows(feature_rows(t, daily, daily_weather(t.weather_payloads, as_of)))
     s = t.stores.select("store", "model_type", "log_target")
     clipped = F.greatest(F.col("qty"), F.lit(0.0))
@@ -56,7 +56,7 @@ def training_frame(t: Tables, cutoff: str, as_of: str | None = None) -> DataFram
     out = j.where((F.col("model_type") != "poisson") | weather_ok).withColumn(
         "target", F.when(F.col("log_target"), F.log1p(clipped)).otherwise(clipped)
     )
-    return out.checkpoint(eager=True)
+    return materialize(t.spark, out, "training", ["store"])
 
 
 def _store_info(rows: DataFrame) -> list[dict]:
@@ -120,8 +120,12 @@ def train_store_models(
 
 
 def forecast_grid(t: Tables, base_date: str, horizon: int, stores: list[str]) -> DataFrame:
-    """Grid keys for the stores that have a model: every clean product x each horizon day."""
-    products = sales.forecast_products(sales.clean_lines(t.pos_lines)).where(F.col("store").isin(stores))
+    """Grid keys for the stores that have a model: every clean product x each horizon day.
+
+    A product has a clean line on some day exactly when it has a daily demand
+    row, so the product list is read from the daily table.
+    """
+    products = daily_table(t).select("store", "product").distinct().where(F.col("store").isin(stores))
     return features.prediction_grid(products, base_date, horizon)
 
 
@@ -153,7 +157,7 @@ def score_by_store(
     out_dir = models_dir or models_dir_for(spark, base_date)
     if models_dir is None:
         _ensure_models(spark, t, base_date, settings, out_dir)
-    grid_stores = sorted(r["store"] for r in sales.clean_lines(t.pos_lines).where(
+    grid_stores = sorted(r["store"] for r in daily_table(t).where(
         F.col("date") < F.lit(base_date).cast("date")).select("store").distinct().collect())
     models = load_models(spark, out_dir, grid_stores)
     grid = forecast_grid(t, base_date, horizon, grid_stores)
@@ -213,7 +217,7 @@ def holdout_check(
     schema = "store string, holdout_rows bigint, model_mse double, baseline_mse double"
     if not models:
         return spark.createDataFrame([], schema)
-    daily = sales.daily_demand(sales.clean_lines(t.pos_lines))
+    daily = daily_table(t)
     start = F.lit(cutoff).cast("date")
     hold = daily.where(
         (F.col("date") >= start) & (F.col("date") < F.date_add(start, HOLDOUT_DAYS)) & F.col("store").isin(sorted(models))
@@ -277,7 +281,7 @@ def backtest_forecast(
     of one base never grows into the next.
     """
     t = Tables(spark, data_dir)
-    daily = sales.daily_demand(sales.clean_lines(t.pos_lines))
+    daily = daily_table(t)
     out_dir = job_dir(spark, "backtest", os.path.basename(os.path.normpath(data_dir)))
 
     def one_base(b: str) -> str | None:
@@ -338,9 +342,9 @@ def compare_model_types(
     )
     start = F.lit(holdout_start).cast("date")
     clipped = F.greatest(F.col("qty"), F.lit(0.0))
-    train = rows.where(F.col("date") < start).withColumn(
+    train = materialize(t.spark, rows.where(F.col("date") < start).withColumn(
         "target", F.when(F.col("log_target"), F.log1p(clipped)).otherwise(clipped)
-    ).checkpoint(eager=True)
+    ), "planted_training", ["store"])
     hold = rows.where((F.col("date") >= start) & (F.col("date") < F.date_add(start, holdout_days)))
     stores = sorted(r["store"] for r in train.select("store").distinct().collect())
     log_flags = {r["store"]: bool(r["log_target"]) for r in t.stores.select("store", "log_target").collect()}

@@ -9,8 +9,9 @@ falls back to a machine-local temporary folder.
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,3 +29,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's files under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "doughcast", *parts)
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh job folder and read it back.
+
+    This cuts the lineage like a checkpoint but computes the plan a single
+    time, stores it columnar and, when partitioned (for example by store),
+    lets later readers prune to the partitions they need.
+    """
+    path = job_dir(spark, "materialized", f"{name}-{uuid.uuid4().hex}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path)

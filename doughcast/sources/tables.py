@@ -62,6 +62,8 @@ class Tables:
         self.spark = spark
         self.data_dir = data_dir
         self._cache: dict[str, DataFrame] = {}
+        # Tables derived once per job and shared by its branches (see plans).
+        self.derived: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES:
