@@ -56,10 +56,21 @@ def store_day_features(
     )
 
 
+# Promotion name that would collide with the ``event_any`` activity column.
+RESERVED_PROMOTION_NAME = "any"
+
+
 def promotion_names(promotions: DataFrame) -> list[str]:
-    """Distinct promotion names with a non-reversed interval, sorted (a small driver-side list)."""
+    """Distinct promotion names with a non-reversed interval, sorted (a small driver-side list).
+
+    A promotion called ``any`` is rejected: its flag column would be
+    ``event_any``, the column that says whether any promotion runs.
+    """
     rows = valid_intervals(promotions).select("promo_name").distinct().collect()
-    return sorted(r["promo_name"] for r in rows)
+    names = sorted(r["promo_name"] for r in rows)
+    if RESERVED_PROMOTION_NAME in names:
+        raise ValueError("a promotion may not be named 'any': event_any is the any-promotion flag")
+    return names
 
 
 def age_maps(expanded: DataFrame, promotions: DataFrame) -> DataFrame:

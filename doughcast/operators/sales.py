@@ -5,9 +5,9 @@ so Catalyst sees the whole plan: filters reach the Parquet scan and only the
 columns a job needs are read.
 
 Repeated export lines (the same ``line_id`` landed twice) are exact copies.
-Operators that aggregate per ``(store, date, product)`` remove them inside the
-same shuffle as the aggregation (see :func:`daily_demand`), instead of paying
-for a separate shuffle on ``line_id``.
+They are removed by a shuffle on ``line_id`` (even whatever the key skew);
+aggregations per key then combine partially before their own shuffle, so a
+hot store, day or product never concentrates raw lines in one task.
 """
 
 from __future__ import annotations
@@ -97,24 +97,18 @@ def sales_rejects(pos_lines: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_lines_by_key(lines: DataFrame) -> DataFrame:
-    """Remove repeated ``line_id`` copies while hash-partitioned on the demand key.
-
-    Copies carry the same key, so de-duplicating on ``key + line_id`` after a
-    single hash partitioning on the key lets the later per-key aggregation
-    reuse the same partitioning: one shuffle instead of two.
-    """
-    return lines.repartition(*KEY).dropDuplicates(KEY + ["line_id"])
-
-
 def daily_demand(clean: DataFrame) -> DataFrame:
     """Daily units per store, date and product: the sum of every clean line, refunds included.
 
-    ``clean`` is :func:`clean_lines` (copies may be present). Days without a
-    line get no row; nothing is filled with zero.
+    ``clean`` is :func:`clean_lines` (copies may be present). Copies are
+    removed first with a shuffle on ``line_id``, whose hash spreads evenly
+    whatever the keys look like; the per-key sum then aggregates partially
+    on the map side, so even a key holding a large share of all lines sends
+    one partial row per task through the second, small shuffle. Days
+    without a line get no row; nothing is filled with zero.
     """
     return (
-        _distinct_lines_by_key(clean)
+        clean.dropDuplicates(["line_id"])
         .groupBy(*KEY)
         .agg(F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("lines"))
     )

@@ -270,7 +270,7 @@ def backtest_forecast(
     last_base: str = "2025-12-22",
     horizon: int = HORIZON,
     settings: ModelSettings = DEFAULT_SETTINGS,
-    base_parallelism: int = 4,
+    base_parallelism: int = 8,
 ) -> DataFrame:
     """Rolling-origin back-test: refit per weekly base date on earlier days only, score 7 days.
 
@@ -349,15 +349,18 @@ def compare_model_types(
     stores = sorted(r["store"] for r in train.select("store").distinct().collect())
     log_flags = {r["store"]: bool(r["log_target"]) for r in t.stores.select("store", "log_target").collect()}
     base = sales.trailing_baseline(daily, holdout_start, BASELINE_DAYS)
-    parts = []
-    for mt in MODEL_TYPES:
+    weather_ok = F.col("temp_max").isNotNull() & F.col("precip").isNotNull()
+
+    def one_type(mt: str) -> DataFrame:
         lists = _feature_lists_for_type(t, mt)
-        weather_ok = F.col("temp_max").isNotNull() & F.col("precip").isNotNull()
         typed_train = train.where(weather_ok) if mt == "poisson" else train
         info = [{"store": s, "model_type": mt, "log_target": log_flags[s]} for s in stores]
         models = fit_stores(typed_train, info, lists, settings)
         scored = score_rows(hold, models, ["store", "date", "product", "qty"])
-        parts.append(evaluate(scored, base, t.stores, ["store"]).withColumn("model_type", F.lit(mt)))
+        return evaluate(scored, base, t.stores, ["store"]).withColumn("model_type", F.lit(mt))
+
+    with ThreadPoolExecutor(max_workers=len(MODEL_TYPES)) as pool:
+        parts = list(pool.map(one_type, MODEL_TYPES))
     out = parts[0].unionByName(parts[1])
     return out.select("store", "model_type", "holdout_rows", "model_mse", "baseline_mse")
 

@@ -34,7 +34,9 @@ def test_scan_reads_only_needed_columns(spark):
     assert "source_file" not in plan and "exported_at" not in plan
 
 
-def test_daily_demand_shuffles_once_on_its_key(spark):
+def test_daily_demand_is_skew_safe(spark):
+    """Copies are removed on line_id, and the per-key sum combines on the map side."""
     df = sales_jobs.daily_demand(spark, os.path.join(data_root(), "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("hashpartitioning") == 1
+    assert "hashpartitioning(line_id" in plan
+    assert "partial_sum" in plan
