@@ -159,6 +159,8 @@ def score_by_store(
         _ensure_models(spark, t, base_date, settings, out_dir)
     grid_stores = sorted(r["store"] for r in daily_table(t).where(
         F.col("date") < F.lit(base_date).cast("date")).select("store").distinct().collect())
+    if not grid_stores:
+        return spark.createDataFrame([], "store string, date date, product string, raw_prediction double")
     models = load_models(spark, out_dir, grid_stores)
     grid = forecast_grid(t, base_date, horizon, grid_stores)
     return score_rows(grid_model_rows(t, grid), models, ["store", "date", "product"])

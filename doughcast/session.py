@@ -43,4 +43,5 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, partition_by: lis
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    # The known schema keeps an empty result readable (no files to infer it from).
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
