@@ -187,3 +187,58 @@ def weekly_actual_vs_baseline(daily: DataFrame, start_date: str, end_date: str,
         F.sum("baseline_qty").alias("baseline_qty"),
         F.count(F.lit(1)).alias("products"),
     ).withColumn("diff", F.col("actual_qty") - F.col("baseline_qty"))
+
+
+def product_attributes(products: DataFrame) -> DataFrame:
+    """One row per product name: category and unit price of its latest registration.
+
+    A name registered under two codes takes the attributes of the later
+    launch (then the larger code); a missing category reads ``unknown``.
+    """
+    best = products.groupBy(F.col("product_name").alias("product")).agg(
+        F.max_by(F.struct("category", "unit_price"), F.struct("launched_on", "product_code")).alias("a")
+    )
+    return best.select(
+        "product",
+        F.coalesce(F.col("a.category"), F.lit("unknown")).alias("category"),
+        F.col("a.unit_price").alias("unit_price"),
+    )
+
+
+def accuracy_by_category(joined: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Per store and product category: record counts, pooled R² and mean absolute error of matched rows."""
+    rows = joined.join(attributes.select("product", "category"), "product", "left").withColumn(
+        "category", F.coalesce(F.col("category"), F.lit("unknown"))
+    )
+    s = r2_summary(rows, ["store", "category"])
+    mae = rows.where(F.col("order_qty").isNotNull()).groupBy("store", "category").agg(
+        F.avg(F.abs(F.col("order_qty").cast("double") - F.col("actual_qty"))).alias("mae")
+    )
+    return s.join(mae, ["store", "category"], "left").select(
+        "store", "category", "total_records", F.col("n").alias("matched"), F.col("r2").alias("r2_weighted"), "mae"
+    )
+
+
+def order_cost_of_error(joined: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Per store and Monday-to-Sunday week: units and money over- and under-ordered.
+
+    Over-ordered units are ``max(order - actual, 0)`` and under-ordered units
+    ``max(actual - order, 0)`` over matched rows; money multiplies them by the
+    product's unit price, and rows without a price add units but no money.
+    """
+    order = F.col("order_qty").cast("double")
+    over = F.greatest(order - F.col("actual_qty"), F.lit(0.0))
+    under = F.greatest(F.col("actual_qty") - order, F.lit(0.0))
+    price = F.col("unit_price").cast("double")
+    rows = (
+        joined.where(F.col("order_qty").isNotNull())
+        .join(attributes.select("product", "unit_price"), "product", "left")
+        .withColumn("week_start", F.date_trunc("week", F.col("date")).cast("date"))
+    )
+    return rows.groupBy("store", "week_start").agg(
+        F.count(F.lit(1)).alias("matched"),
+        F.sum(over).alias("over_units"),
+        F.sum(under).alias("under_units"),
+        F.coalesce(F.sum(over * price), F.lit(0.0)).alias("over_cost"),
+        F.coalesce(F.sum(under * price), F.lit(0.0)).alias("under_cost"),
+    )

@@ -319,3 +319,54 @@ LEFT JOIN ({_baseline_sql(PERIOD_START, DAYS_PRIOR)}) b ON d.store = b.store AND
 WHERE d.date BETWEEN DATE '{PERIOD_START}' AND DATE '2025-10-26'
 GROUP BY d.store, d.date
 """
+
+
+def accuracy_by_category(
+    spark: SparkSession, data_dir: str, start_date: str = SPAN_START, end_date: str = SPAN_END
+) -> DataFrame:
+    """Accuracy of the stored forecasts per store and product category over the forecast span."""
+    t = Tables(spark, data_dir)
+    joined = _joined(spark, data_dir, start_date, end_date)
+    return validation.accuracy_by_category(joined, validation.product_attributes(t.products))
+
+
+def order_cost_of_error(
+    spark: SparkSession, data_dir: str, start_date: str = SPAN_START, end_date: str = SPAN_END
+) -> DataFrame:
+    """Weekly units and money over- and under-ordered per store over the forecast span."""
+    t = Tables(spark, data_dir)
+    joined = _joined(spark, data_dir, start_date, end_date)
+    return validation.order_cost_of_error(joined, validation.product_attributes(t.products))
+
+
+# Attributes of each product name from its latest registration (DuckDB).
+_ATTRIBUTES_SQL = """
+SELECT product, coalesce(category, 'unknown') AS category, unit_price FROM (
+  SELECT product_name AS product, category, unit_price,
+    row_number() OVER (PARTITION BY product_name ORDER BY launched_on DESC, product_code DESC) AS rk
+  FROM products) WHERE rk = 1
+"""
+
+# Accuracy per store and product category over the forecast span (DuckDB).
+ACCURACY_BY_CATEGORY_SQL = f"""
+WITH j AS (
+  SELECT j.*, coalesce(a.category, 'unknown') AS category
+  FROM ({_joined_sql(SPAN_START, SPAN_END)}) j LEFT JOIN ({_ATTRIBUTES_SQL}) a USING (product)),
+s AS ({_scores_sql('SELECT * FROM j', 'store, category')}),
+m AS (SELECT store, category, avg(abs(order_qty - actual_qty)) AS mae FROM j
+      WHERE order_qty IS NOT NULL GROUP BY store, category)
+SELECT s.store, s.category, s.total_records, s.n AS matched, s.r2_weighted, m.mae
+FROM s LEFT JOIN m USING (store, category)
+"""
+
+# Weekly over- and under-ordering per store over the forecast span (DuckDB).
+ORDER_COST_OF_ERROR_SQL = f"""
+SELECT j.store, CAST(date_trunc('week', j.date) AS DATE) AS week_start, count(*) AS matched,
+  sum(greatest(j.order_qty - j.actual_qty, 0))::DOUBLE AS over_units,
+  sum(greatest(j.actual_qty - j.order_qty, 0))::DOUBLE AS under_units,
+  coalesce(sum(greatest(j.order_qty - j.actual_qty, 0) * a.unit_price), 0)::DOUBLE AS over_cost,
+  coalesce(sum(greatest(j.actual_qty - j.order_qty, 0) * a.unit_price), 0)::DOUBLE AS under_cost
+FROM ({_joined_sql(SPAN_START, SPAN_END)}) j LEFT JOIN ({_ATTRIBUTES_SQL}) a USING (product)
+WHERE j.order_qty IS NOT NULL
+GROUP BY j.store, CAST(date_trunc('week', j.date) AS DATE)
+"""

@@ -23,6 +23,7 @@ JOBS = [
         "latest_forecast", "join_actuals_forecast", "forecast_errors", "attach_baseline", "r2_pooled",
         "r2_daily_mean", "validate_forecast", "format_report", "daily_comparison", "error_rows",
         "validation_by_product", "weekly_validation_history", "weekly_actual_vs_baseline",
+        "accuracy_by_category", "order_cost_of_error",
     )
 ] + [
     (feature_jobs, n)
