@@ -92,3 +92,32 @@ def holiday_features(nearest: DataFrame) -> DataFrame:
     return nearest.select(
         "store", "date", *holiday_columns(F.col("days_to_nearest_holiday"), F.col("holiday_window"))
     )
+
+
+def holiday_effect(daily: DataFrame, holidays: DataFrame, max_offset: int = 3) -> DataFrame:
+    """Store demand around holidays relative to the store's usual level for that weekday.
+
+    For every distinct holiday ``h`` and offset ``k`` in ``[-max_offset, max_offset]``,
+    the day ``h + k`` of each store that sold on it contributes the ratio of its
+    total demand to the store's mean total on that weekday. One row per store and
+    offset (``day_offset``): the number of such holiday days and their mean ratio. The holiday list
+    times the offsets is a small generated table, joined to the store-day totals on
+    the date.
+    """
+    totals = daily.groupBy("store", "date").agg(F.sum("qty").alias("total"))
+    weekday_mean = totals.groupBy("store", F.weekday("date").alias("wd")).agg(F.avg("total").alias("wd_mean"))
+    around = (
+        holidays.select("holiday_date").where(F.col("holiday_date").isNotNull()).distinct()
+        .select(F.explode(F.sequence(F.lit(-max_offset), F.lit(max_offset))).alias("day_offset"), "holiday_date")
+        .select("day_offset", F.date_add("holiday_date", F.col("day_offset")).alias("date"))
+    )
+    rows = (
+        around.join(totals, "date")
+        .withColumn("wd", F.weekday("date"))
+        .join(weekday_mean, ["store", "wd"])
+        .select("store", "day_offset", (F.col("total") / F.col("wd_mean")).alias("ratio"))
+    )
+    return rows.groupBy("store", "day_offset").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg("ratio").alias("mean_ratio"),
+    )

@@ -517,3 +517,21 @@ LEFT JOIN pv ON pv.store = g.store AND pv.p = {_TRIM.replace('@X@', 'g.product')
 LEFT JOIN dv ON dv.store = g.store AND dv.d = dayname(g.date)
 LEFT JOIN sz ON sz.store = g.store
 """
+
+
+def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand per store in the days around holidays, relative to the store's weekday mean."""
+    t = Tables(spark, data_dir)
+    return calendar.holiday_effect(daily_demand(spark, data_dir), t.holidays)
+
+
+# Store demand around holidays relative to the weekday mean (DuckDB).
+HOLIDAY_EFFECT_SQL = f"""
+WITH totals AS (SELECT store, date, sum(qty) AS total FROM ({DAILY_DEMAND_SQL}) GROUP BY store, date),
+wd AS (SELECT store, isodow(date) AS wd, avg(total) AS wd_mean FROM totals GROUP BY store, isodow(date)),
+around AS (SELECT k AS day_offset, CAST(h.holiday_date + CAST(k AS INT) AS DATE) AS date
+           FROM (SELECT DISTINCT holiday_date FROM holidays WHERE holiday_date IS NOT NULL) h, range(-3, 4) r(k))
+SELECT t.store, CAST(a.day_offset AS INT) AS day_offset, count(*) AS days, avg(t.total / wd.wd_mean) AS mean_ratio
+FROM around a JOIN totals t ON t.date = a.date JOIN wd ON wd.store = t.store AND wd.wd = isodow(t.date)
+GROUP BY t.store, a.day_offset
+"""

@@ -28,7 +28,8 @@ JOBS = [
 ] + [
     (feature_jobs, n)
     for n in (
-        "calendar_features", "nearest_holiday", "holiday_features", "expand_promotions", "attach_promotions",
+        "calendar_features", "nearest_holiday", "holiday_features", "holiday_effect", "expand_promotions",
+        "attach_promotions",
         "promotion_age", "product_tags", "promotion_groups", "promotion_interactions", "finalize_features",
         "select_features", "flatten_weather", "union_weather", "weather_daily_table", "fill_weather_within_day",
         "plan_weather_ranges", "merge_prefer_right", "store_day_features", "training_rows", "prediction_grid",
