@@ -535,3 +535,24 @@ SELECT t.store, CAST(a.day_offset AS INT) AS day_offset, count(*) AS days, avg(t
 FROM around a JOIN totals t ON t.date = a.date JOIN wd ON wd.store = t.store AND wd.wd = isodow(t.date)
 GROUP BY t.store, a.day_offset
 """
+
+
+def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store demand on each promotion's active days against the same weekdays of the four weeks before."""
+    return promotions.promotion_lift(daily_demand(spark, data_dir), expand_promotions(spark, data_dir))
+
+
+# Promotion lift per store and promotion name (DuckDB).
+PROMOTION_LIFT_SQL = f"""
+WITH totals AS (SELECT store, date, sum(qty) AS total FROM ({DAILY_DEMAND_SQL}) GROUP BY store, date),
+active AS (SELECT e.store, e.promo_name, e.date, t.total
+           FROM ({EXPAND_PROMOTIONS_SQL}) e JOIN totals t USING (store, date)),
+refs AS (SELECT a.store, a.promo_name, CAST(a.date - CAST(7 * k AS INT) AS DATE) AS ref_date
+         FROM active a, range(1, 5) r(k)),
+before AS (SELECT r.store, r.promo_name, count(*) AS reference_days, avg(t.total) AS mean_before
+           FROM refs r JOIN totals t ON t.store = r.store AND t.date = r.ref_date GROUP BY r.store, r.promo_name),
+act AS (SELECT store, promo_name, count(*) AS active_days, avg(total) AS mean_active FROM active GROUP BY store, promo_name)
+SELECT act.store, act.promo_name, act.active_days, act.mean_active, coalesce(b.reference_days, 0) AS reference_days,
+  b.mean_before, act.mean_active / b.mean_before - 1.0 AS lift
+FROM act LEFT JOIN before b USING (store, promo_name)
+"""
