@@ -98,6 +98,7 @@ def _lines(spark, rows):
 
 
 def _line(i, sale, product, qty, at):
+    """A POS export line made up for the tests (some carry deliberately bad text)."""
     return (i, "S1", "f", sale, product, None, qty, at)
 
 

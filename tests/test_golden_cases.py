@@ -23,7 +23,8 @@ def d(md: str) -> dt.date:
 
 @pytest.fixture(scope="module")
 def g1(spark):
-    # Sales in export order (line_id order); the baseline sums repeats, validation keeps the first.
+    # Sales made up for the test, in export order (line_id order); the baseline sums
+    # repeats, validation keeps the first.
     sales_rows = [
         ("10-12", "A", 100), ("10-13", "A", 2), ("10-18", "B", 3), ("10-19", "A", 1), ("10-19", "A", 2),
         ("10-19", "B", 4), ("10-20", "A", 10), ("10-20", "A", 99), ("10-20", "B", 20), ("10-20", "C", 0),
