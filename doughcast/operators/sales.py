@@ -57,16 +57,17 @@ def parsed_lines(pos_lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_lines(pos_lines: DataFrame) -> DataFrame:
+def clean_lines(pos_lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed sales lines that pass every check; repeated copies are NOT removed here.
 
     Use this as the input of aggregations that remove copies in their own
     shuffle; use :func:`clean_sales` when one row per ``line_id`` is needed.
+    ``carry`` names raw columns to keep alongside (such as ``exported_at``).
     """
     p = parsed_lines(pos_lines)
     return p.where(
         F.col("date").isNotNull() & valid_product(F.col("product")) & F.col("qty").isNotNull()
-    ).select("line_id", "store", "date", "product", "product_code", "qty")
+    ).select("line_id", "store", "date", "product", "product_code", "qty", *carry)
 
 
 def clean_sales(pos_lines: DataFrame) -> DataFrame:

@@ -90,12 +90,21 @@ def start_daily_demand_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    copy_horizon: str | None = None,
 ) -> StreamingQuery:
     """Start the streaming job from a landing folder of POS line Parquet files.
 
     Files are taken in landing (modification-time) order, at most
     ``max_files_per_trigger`` per micro-batch. With ``available_now`` the
     query processes everything landed so far and stops.
+
+    By default every seen ``line_id`` stays in the de-duplication state, so a
+    copy is dropped however late it lands. Where copies are known to land
+    within a bounded time of each other, ``copy_horizon`` (for example
+    ``"2 days"``) keeps only that much landing time in the state, using an
+    ``exported_at`` watermark; lines that land more than the horizon behind
+    the newest landing time are then dropped by the watermark. The sale date
+    plays no part in it, so lines for old sale days are still counted.
     """
     lines = (
         spark.readStream.schema(POS_LINES_SCHEMA)
@@ -103,7 +112,13 @@ def start_daily_demand_stream(
         .option("latestFirst", "false")
         .parquet(landing_dir)
     )
-    distinct_lines = clean_lines(lines).dropDuplicates(["line_id"])
+    if copy_horizon is None:
+        distinct_lines = clean_lines(lines).dropDuplicates(["line_id"])
+    else:
+        landed = clean_lines(lines, carry=("exported_at",)).withColumn(
+            "exported_at", F.col("exported_at").cast("timestamp")
+        )
+        distinct_lines = landed.withWatermark("exported_at", copy_horizon).dropDuplicatesWithinWatermark(["line_id"])
     totals = distinct_lines.groupBy(*KEY).agg(F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("lines"))
     writer = (
         totals.writeStream.outputMode("update")

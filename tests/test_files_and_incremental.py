@@ -136,3 +136,19 @@ def test_stream_restart_matches_batch(spark):
     final = run_daily_demand_stream(spark, os.path.join(landing, "*"), state)
     expected = sales.daily_demand(sales.clean_lines(_lines(spark, batch1 + batch2 + batch3)))
     assert normalized_rows(final.collect()) == normalized_rows(expected.collect())
+
+
+def test_stream_with_bounded_copy_horizon(spark):
+    from doughcast.streaming.daily_demand import read_daily_demand_table, start_daily_demand_stream
+
+    root = tempfile.mkdtemp(prefix="doughcast-horizon-")
+    _lines(spark, [_line(1, "2025-10-01", "a", "2", T1), _line(2, "2025-09-01", "b", "1", T1)]).coalesce(1).write.parquet(
+        os.path.join(root, "land", "b1"))
+    _lines(spark, [_line(1, "2025-10-01", "a", "2", T2), _line(3, "2025-10-01", "a", "5", T2)]).coalesce(1).write.parquet(
+        os.path.join(root, "land", "b2"))
+    q = start_daily_demand_stream(spark, os.path.join(root, "land", "*"), os.path.join(root, "t"),
+                                  os.path.join(root, "c"), copy_horizon="2 days")
+    q.awaitTermination()
+    assert q.exception() is None
+    got = {(r["date"], r["product"]): (r["qty"], r["lines"]) for r in read_daily_demand_table(spark, os.path.join(root, "t")).collect()}
+    assert got == {(dt.date(2025, 10, 1), "a"): (7.0, 2), (dt.date(2025, 9, 1), "b"): (1.0, 1)}
