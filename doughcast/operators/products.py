@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doughcast.functions.tags import tag_columns
+from doughcast.functions.tags import TAG_PATTERNS, tag_columns
 from doughcast.operators.promotions import any_active
 
 
@@ -40,6 +40,14 @@ def product_tags(products: DataFrame) -> DataFrame:
     return products.select("product").distinct().select("product", *tag_columns(F.col("product")))
 
 
+def product_tag_rows(products: DataFrame) -> DataFrame:
+    """One row per distinct product and each of its pattern tags (``donut``, ``beverage``, ...)."""
+    tags = product_tags(products)
+    names = [t for t in TAG_PATTERNS]
+    pairs = F.array(*[F.when(F.col(t) == 1, F.lit(t[len("is_"):])) for t in names])
+    return tags.select("product", F.explode(F.array_compact(pairs)).alias("tag"))
+
+
 def interaction_columns(rules: Sequence[Interaction]) -> list[F.Column]:
     """Columns for the rules over rows carrying ``active_names`` and the tag columns."""
     out = []

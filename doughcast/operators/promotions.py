@@ -171,35 +171,40 @@ def pivot_promotions(expanded: DataFrame) -> DataFrame:
     )
 
 
-def promotion_lift(daily: DataFrame, expanded: DataFrame, weeks_before: int = 4) -> DataFrame:
+def promotion_lift(
+    daily: DataFrame, expanded: DataFrame, weeks_before: int = 4, by: Sequence[str] = ()
+) -> DataFrame:
     """Store demand on a promotion's active days against the same weekdays in the weeks before.
 
-    For each active day ``d`` of a store's promotion on which the store sold,
-    the reference days are ``d - 7k`` for ``k = 1..weeks_before`` on which the
-    store sold. One row per store and promotion name: active days, the mean
-    store total on them, the mean store total on their reference days, and
-    ``lift = active / before - 1`` (null without reference days). The reference
-    days are generated per active day and joined on the date, so no pair of
-    days is compared by a cross product.
+    Demand is summed per store and day, and per any extra ``by`` columns of
+    ``daily`` (such as a product tag). For each active day ``d`` of a store's
+    promotion with demand, the reference days are ``d - 7k`` for
+    ``k = 1..weeks_before`` that have demand. One row per store, promotion
+    name and ``by`` value: active days, the mean total on them, the mean
+    total on their reference days, and ``lift = active / before - 1`` (null
+    without reference days). The reference days are generated per active day
+    and joined on the date, so no pair of days is compared by a cross product.
     """
-    totals = daily.groupBy("store", "date").agg(F.sum("qty").alias("total"))
+    keys = ["store", *by]
+    totals = daily.groupBy(*keys, "date").agg(F.sum("qty").alias("total"))
     active = expanded.select("store", "promo_name", "date").join(totals, ["store", "date"])
     refs = active.select(
-        "store", "promo_name", "date",
+        *keys, "promo_name", "date",
         F.explode(F.sequence(F.lit(1), F.lit(weeks_before))).alias("k"),
-    ).select("store", "promo_name", F.date_sub("date", F.col("k") * 7).alias("ref_date"))
+    ).select(*keys, "promo_name", F.date_sub("date", F.col("k") * 7).alias("ref_date"))
     before = refs.join(
-        totals.select("store", F.col("date").alias("ref_date"), F.col("total").alias("ref_total")),
-        ["store", "ref_date"],
-    ).groupBy("store", "promo_name").agg(
+        totals.select(*keys, F.col("date").alias("ref_date"), F.col("total").alias("ref_total")),
+        [*keys, "ref_date"],
+    ).groupBy(*keys, "promo_name").agg(
         F.count(F.lit(1)).alias("reference_days"), F.avg("ref_total").alias("mean_before")
     )
-    act = active.groupBy("store", "promo_name").agg(
+    act = active.groupBy(*keys, "promo_name").agg(
         F.count(F.lit(1)).alias("active_days"), F.avg("total").alias("mean_active")
     )
-    return act.join(before, ["store", "promo_name"], "left").select(
+    return act.join(before, [*keys, "promo_name"], "left").select(
         "store",
         "promo_name",
+        *by,
         "active_days",
         "mean_active",
         F.coalesce(F.col("reference_days"), F.lit(0)).alias("reference_days"),

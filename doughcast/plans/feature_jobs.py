@@ -556,3 +556,33 @@ SELECT act.store, act.promo_name, act.active_days, act.mean_active, coalesce(b.r
   b.mean_before, act.mean_active / b.mean_before - 1.0 AS lift
 FROM act LEFT JOIN before b USING (store, promo_name)
 """
+
+
+def promotion_lift_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promotion lift split by product tag: which promotions move which kinds of product."""
+    d = daily_demand(spark, data_dir)
+    tagged = d.join(products.product_tag_rows(d.select("product")), "product")
+    return promotions.promotion_lift(tagged, expand_promotions(spark, data_dir), by=("tag",))
+
+
+_TAG_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT product, '{t[len('is_'):]}' AS tag FROM ({PRODUCT_TAGS_SQL}) WHERE {t} = 1" for t in TAG_PATTERNS
+)
+
+# Promotion lift per store, promotion name and product tag (DuckDB).
+PROMOTION_LIFT_BY_TAG_SQL = f"""
+WITH totals AS (SELECT d.store, g.tag, d.date, sum(d.qty) AS total
+                FROM ({DAILY_DEMAND_SQL}) d JOIN ({_TAG_ROWS_SQL}) g USING (product) GROUP BY d.store, g.tag, d.date),
+active AS (SELECT e.store, t.tag, e.promo_name, e.date, t.total
+           FROM ({EXPAND_PROMOTIONS_SQL}) e JOIN totals t USING (store, date)),
+refs AS (SELECT a.store, a.tag, a.promo_name, CAST(a.date - CAST(7 * k AS INT) AS DATE) AS ref_date
+         FROM active a, range(1, 5) r(k)),
+before AS (SELECT r.store, r.tag, r.promo_name, count(*) AS reference_days, avg(t.total) AS mean_before
+           FROM refs r JOIN totals t ON t.store = r.store AND t.tag = r.tag AND t.date = r.ref_date
+           GROUP BY r.store, r.tag, r.promo_name),
+act AS (SELECT store, tag, promo_name, count(*) AS active_days, avg(total) AS mean_active
+        FROM active GROUP BY store, tag, promo_name)
+SELECT act.store, act.promo_name, act.tag, act.active_days, act.mean_active,
+  coalesce(b.reference_days, 0) AS reference_days, b.mean_before, act.mean_active / b.mean_before - 1.0 AS lift
+FROM act LEFT JOIN before b USING (store, tag, promo_name)
+"""

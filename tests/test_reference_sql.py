@@ -30,7 +30,7 @@ JOBS = [
     for n in (
         "calendar_features", "nearest_holiday", "holiday_features", "holiday_effect", "expand_promotions",
         "attach_promotions",
-        "promotion_age", "promotion_lift", "product_tags", "promotion_groups", "promotion_interactions", "finalize_features",
+        "promotion_age", "promotion_lift", "promotion_lift_by_tag", "product_tags", "promotion_groups", "promotion_interactions", "finalize_features",
         "select_features", "flatten_weather", "union_weather", "weather_daily_table", "fill_weather_within_day",
         "plan_weather_ranges", "merge_prefer_right", "store_day_features", "training_rows", "prediction_grid",
         "encode_features",
