@@ -2,8 +2,9 @@
 
 Jobs that persist something (models, written forecasts, streaming state,
 lineage cuts) place it under the shared folder the cluster names in
-``spark.checkpoint.dir``. The setting is read from the session; a job never
-falls back to a machine-local temporary folder.
+``spark.checkpoint.dir``. The setting is read from the session. Where it is
+absent, the session's warehouse folder, which every executor reaches as well,
+takes its place; a job never falls back to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -15,12 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; an error when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for state: ``spark.checkpoint.dir``, else the warehouse folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their state")
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_state")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
@@ -31,15 +30,29 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "doughcast", *parts)
 
 
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A new, unused folder path for files that only this application needs.
+
+    The cluster's file system deletes the folder when the application ends.
+    """
+    path = job_dir(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
+    return path
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` once as a Parquet table in a fresh job folder and read it back.
+    """Write ``df`` once as a Parquet table in a scratch folder and read it back.
 
     This cuts the lineage like a checkpoint but computes the plan a single
     time, stores it columnar and, when partitioned (for example by store),
-    lets later readers prune to the partitions they need.
+    lets later readers prune to the partitions they need. The table is
+    deleted when the application ends.
     """
-    path = job_dir(spark, "materialized", f"{name}-{uuid.uuid4().hex}")
-    writer = df.write.mode("overwrite")
+    path = os.path.join(scratch_dir(spark, name), "table")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
