@@ -26,8 +26,9 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Bounds of the log-mean margin, guarding against a vanishing mean.
+# Bounds of the log-mean margin: a vanishing mean, and the largest whose exponential is finite.
 MARGIN_FLOOR = -20.0
+MARGIN_CEILING = 700.0
 CHECKPOINT_EVERY = 5
 
 
@@ -36,7 +37,6 @@ class PoissonBoostModel:
     init: float
     steps: list[float]
     trees: list[DecisionTreeRegressionModel]
-    cap: float = 50.0
 
     def margin(self, df: DataFrame, features_col: str = "features") -> DataFrame:
         """Add the log-mean margin ``_f`` for each row."""
@@ -44,7 +44,7 @@ class PoissonBoostModel:
         for i, (w, tree) in enumerate(zip(self.steps, self.trees)):
             pcol = f"_t{i}"
             out = tree.copy().setFeaturesCol(features_col).setPredictionCol(pcol).transform(out)
-            out = out.withColumn("_f", clamp(F.col("_f") + F.lit(w) * F.col(pcol), self.cap)).drop(pcol)
+            out = out.withColumn("_f", clamp(F.col("_f") + F.lit(w) * F.col(pcol))).drop(pcol)
         return out
 
     def transform(self, df: DataFrame, features_col: str = "features", prediction_col: str = "prediction") -> DataFrame:
@@ -54,19 +54,19 @@ class PoissonBoostModel:
     def save(self, path: str) -> None:
         for i, t in enumerate(self.trees):
             t.write().overwrite().save(os.path.join(path, f"tree_{i:04d}"))
-        meta = {"init": self.init, "steps": self.steps, "n": len(self.trees), "cap": self.cap}
+        meta = {"init": self.init, "steps": self.steps, "n": len(self.trees)}
         spark_write_text(path, json.dumps(meta))
 
     @staticmethod
     def load(path: str) -> "PoissonBoostModel":
         meta = json.loads(spark_read_text(path))
         trees = [DecisionTreeRegressionModel.load(os.path.join(path, f"tree_{i:04d}")) for i in range(meta["n"])]
-        return PoissonBoostModel(meta["init"], meta["steps"], trees, meta["cap"])
+        return PoissonBoostModel(meta["init"], meta["steps"], trees)
 
 
-def clamp(f: F.Column, cap: float) -> F.Column:
-    """Keep the margin within ``[MARGIN_FLOOR, cap]``."""
-    return F.least(F.greatest(f, F.lit(MARGIN_FLOOR)), F.lit(cap))
+def clamp(f: F.Column) -> F.Column:
+    """Keep the margin where its exponential neither vanishes nor overflows."""
+    return F.least(F.greatest(f, F.lit(MARGIN_FLOOR)), F.lit(MARGIN_CEILING))
 
 
 def spark_write_text(path: str, text: str) -> None:
@@ -99,12 +99,10 @@ def fit_poisson_boost(
 ) -> PoissonBoostModel:
     """Fit Newton-boosted trees with Poisson loss to a non-negative label."""
     base = df.select(F.col(features_col).alias("features"), F.col(label_col).cast("double").alias("y"))
-    stats = base.agg(F.avg("y").alias("m"), F.max("y").alias("mx")).first()
-    mean = stats["m"] or 0.0
+    mean = base.agg(F.avg("y")).first()[0] or 0.0
     if mean <= 0:
         return PoissonBoostModel(MARGIN_FLOOR, [], [])
     init = math.log(mean)
-    cap = math.log((stats["mx"] or 1.0) + 1.0) + 3.0
     state = base.withColumn("f", F.lit(init)).persist()
     trees: list[DecisionTreeRegressionModel] = []
     steps: list[float] = []
@@ -126,7 +124,7 @@ def fit_poisson_boost(
         previous = state
         state = (
             tree.setPredictionCol("_p").transform(work)
-            .withColumn("f", clamp(F.col("f") + F.lit(step) * F.col("_p"), cap))
+            .withColumn("f", clamp(F.col("f") + F.lit(step) * F.col("_p")))
             .select("features", "y", "f")
         )
         if (i + 1) % CHECKPOINT_EVERY == 0:
@@ -134,4 +132,4 @@ def fit_poisson_boost(
         state = state.persist()
         previous.unpersist()
     state.unpersist()
-    return PoissonBoostModel(init, steps, trees, cap)
+    return PoissonBoostModel(init, steps, trees)

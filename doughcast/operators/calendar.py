@@ -115,7 +115,7 @@ def holiday_effect(daily: DataFrame, holidays: DataFrame, max_offset: int = 3) -
         around.join(totals, "date")
         .withColumn("wd", F.weekday("date"))
         .join(weekday_mean, ["store", "wd"])
-        .select("store", "day_offset", (F.col("total") / F.col("wd_mean")).alias("ratio"))
+        .select("store", "day_offset", F.try_divide("total", "wd_mean").alias("ratio"))
     )
     return rows.groupBy("store", "day_offset").agg(
         F.count(F.lit(1)).alias("days"),

@@ -177,37 +177,35 @@ def promotion_lift(
     """Store demand on a promotion's active days against the same weekdays in the weeks before.
 
     Demand is summed per store and day, and per any extra ``by`` columns of
-    ``daily`` (such as a product tag). For each active day ``d`` of a store's
-    promotion with demand, the reference days are ``d - 7k`` for
-    ``k = 1..weeks_before`` that have demand. One row per store, promotion
-    name and ``by`` value: active days, the mean total on them, the mean
-    total on their reference days, and ``lift = active / before - 1`` (null
-    without reference days). The reference days are generated per active day
-    and joined on the date, so no pair of days is compared by a cross product.
+    ``daily`` (such as a product tag). The references of an active day ``d`` are the
+    days ``d - 7k``, ``k = 1..weeks_before``, that have demand and on which the
+    promotion does not run. Only active days with a reference are compared:
+    ``mean_active`` is their mean total, ``mean_before`` the mean of their references'
+    means, and ``lift = mean_active / mean_before - 1`` (null without references or
+    where ``mean_before`` is 0). ``active_days`` counts all active days with demand.
     """
     keys = ["store", *by]
     totals = daily.groupBy(*keys, "date").agg(F.sum("qty").alias("total"))
-    active = expanded.select("store", "promo_name", "date").join(totals, ["store", "date"])
-    refs = active.select(
-        *keys, "promo_name", "date",
-        F.explode(F.sequence(F.lit(1), F.lit(weeks_before))).alias("k"),
-    ).select(*keys, "promo_name", F.date_sub("date", F.col("k") * 7).alias("ref_date"))
-    before = refs.join(
-        totals.select(*keys, F.col("date").alias("ref_date"), F.col("total").alias("ref_total")),
-        [*keys, "ref_date"],
-    ).groupBy(*keys, "promo_name").agg(
-        F.count(F.lit(1)).alias("reference_days"), F.avg("ref_total").alias("mean_before")
-    )
-    act = active.groupBy(*keys, "promo_name").agg(
-        F.count(F.lit(1)).alias("active_days"), F.avg("total").alias("mean_active")
-    )
-    return act.join(before, [*keys, "promo_name"], "left").select(
+    running = expanded.select("store", "promo_name", "date")
+    active = running.join(totals, ["store", "date"])
+    weeks = F.explode(F.sequence(F.lit(1), F.lit(weeks_before)))
+    earlier = active.withColumn("k", weeks).withColumn("ref_date", F.date_sub("date", F.col("k") * 7))
+    apart = earlier.join(running.withColumnRenamed("date", "ref_date"), ["store", "promo_name", "ref_date"], "left_anti")
+    references = totals.select(*keys, F.col("date").alias("ref_date"), F.col("total").alias("ref_total"))
+    days = apart.join(references, [*keys, "ref_date"]).groupBy(*keys, "promo_name", "date", "total").agg(
+        F.count("*").alias("references"), F.avg("ref_total").alias("before")
+    )
+    compared = days.groupBy(*keys, "promo_name").agg(
+        F.avg("total").alias("mean_active"), F.sum("references").alias("reference_days"), F.avg("before").alias("mean_before")
+    )
+    every = active.groupBy(*keys, "promo_name").agg(F.count("*").alias("active_days"))
+    return every.join(compared, [*keys, "promo_name"], "left").select(
         "store",
         "promo_name",
         *by,
         "active_days",
         "mean_active",
-        F.coalesce(F.col("reference_days"), F.lit(0)).alias("reference_days"),
+        F.coalesce("reference_days", F.lit(0)).alias("reference_days"),
         "mean_before",
-        (F.col("mean_active") / F.col("mean_before") - F.lit(1.0)).alias("lift"),
+        (F.try_divide("mean_active", "mean_before") - 1.0).alias("lift"),
     )

@@ -75,7 +75,7 @@ def clean_sales(pos_lines: DataFrame) -> DataFrame:
 
     Zeros and refunds stay; names are kept exactly as typed.
     """
-    return clean_lines(pos_lines).dropDuplicates(["line_id"])
+    return clean_lines(pos_lines).distinct()  # copies are equal in every column
 
 
 def sales_rejects(pos_lines: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def sales_rejects(pos_lines: DataFrame) -> DataFrame:
         p.withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .select("line_id", "store", "sale_date", "product_name", F.col("qty_text").alias("qty"), "reason")
-        .dropDuplicates(["line_id"])
+        .distinct()
     )
 
 
@@ -102,14 +102,15 @@ def daily_demand(clean: DataFrame) -> DataFrame:
     """Daily units per store, date and product: the sum of every clean line, refunds included.
 
     ``clean`` is :func:`clean_lines` (copies may be present). Copies are
-    removed first with a shuffle on ``line_id``, whose hash spreads evenly
+    removed first with a shuffle on all columns, ``line_id`` among them, which spreads evenly
     whatever the keys look like; the per-key sum then aggregates partially
     on the map side, so even a key holding a large share of all lines sends
     one partial row per task through the second, small shuffle. Days
     without a line get no row; nothing is filled with zero.
     """
     return (
-        clean.dropDuplicates(["line_id"])
+        clean.select("line_id", *KEY, "qty")
+        .distinct()
         .groupBy(*KEY)
         .agg(F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("lines"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doughcast.operators import calendar, features, products, promotions, sales, weather
 from doughcast.plans.sales_jobs import _WS, CLEAN_LINES_SQL, DAILY_DEMAND_SQL, clean, daily_demand
-from doughcast.session import materialize
+from doughcast.session import data_key, job_dir, materialize, store_table
 from doughcast.sources.tables import Tables
 from doughcast.functions.tags import TAG_PATTERNS
 
@@ -203,10 +203,10 @@ def weather_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_weather(spark, data_dir).select("store", "date", "temp_max", "precip", "source", "payload_id")
 
 
-def write_weather_daily_table(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+def write_weather_daily_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the daily weather table partitioned by store (overwriting) and return it as read back."""
-    weather_daily_table(spark, data_dir).write.mode("overwrite").partitionBy("store").parquet(out_path)
-    return spark.read.parquet(out_path)
+    out = out_path or job_dir(spark, "weather_daily", data_key(data_dir))
+    return store_table(spark, weather_daily_table(spark, data_dir), out, ["store"])
 
 
 def fill_weather_within_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -531,58 +531,68 @@ WITH totals AS (SELECT store, date, sum(qty) AS total FROM ({DAILY_DEMAND_SQL})
 wd AS (SELECT store, isodow(date) AS wd, avg(total) AS wd_mean FROM totals GROUP BY store, isodow(date)),
 around AS (SELECT k AS day_offset, CAST(h.holiday_date + CAST(k AS INT) AS DATE) AS date
            FROM (SELECT DISTINCT holiday_date FROM holidays WHERE holiday_date IS NOT NULL) h, range(-3, 4) r(k))
-SELECT t.store, CAST(a.day_offset AS INT) AS day_offset, count(*) AS days, avg(t.total / wd.wd_mean) AS mean_ratio
+SELECT t.store, CAST(a.day_offset AS INT) AS day_offset, count(*) AS days, avg(t.total / nullif(wd.wd_mean, 0)) AS mean_ratio
 FROM around a JOIN totals t ON t.date = a.date JOIN wd ON wd.store = t.store AND wd.wd = isodow(t.date)
 GROUP BY t.store, a.day_offset
 """
 
 
-def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store demand on each promotion's active days against the same weekdays of the four weeks before."""
-    return promotions.promotion_lift(daily_demand(spark, data_dir), expand_promotions(spark, data_dir))
+def _running_promotions(t: Tables, daily: DataFrame) -> DataFrame:
+    """Promotion days within each store's sales history."""
+    ranges = key_bounds(daily).select("store", F.col("first_date").alias("lo"), F.col("last_date").alias("hi"))
+    return promotions.expand_promotions_within(t.promotions, ranges)
 
 
-# Promotion lift per store and promotion name (DuckDB).
-PROMOTION_LIFT_SQL = f"""
-WITH totals AS (SELECT store, date, sum(qty) AS total FROM ({DAILY_DEMAND_SQL}) GROUP BY store, date),
-active AS (SELECT e.store, e.promo_name, e.date, t.total
-           FROM ({EXPAND_PROMOTIONS_SQL}) e JOIN totals t USING (store, date)),
-refs AS (SELECT a.store, a.promo_name, CAST(a.date - CAST(7 * k AS INT) AS DATE) AS ref_date
-         FROM active a, range(1, 5) r(k)),
-before AS (SELECT r.store, r.promo_name, count(*) AS reference_days, avg(t.total) AS mean_before
-           FROM refs r JOIN totals t ON t.store = r.store AND t.date = r.ref_date GROUP BY r.store, r.promo_name),
-act AS (SELECT store, promo_name, count(*) AS active_days, avg(total) AS mean_active FROM active GROUP BY store, promo_name)
-SELECT act.store, act.promo_name, act.active_days, act.mean_active, coalesce(b.reference_days, 0) AS reference_days,
-  b.mean_before, act.mean_active / b.mean_before - 1.0 AS lift
-FROM act LEFT JOIN before b USING (store, promo_name)
-"""
+def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store demand on each promotion's active days against the same weekdays of the four weeks before."""
+    t = Tables(spark, data_dir)
+    d = daily_table(t)
+    return promotions.promotion_lift(d, _running_promotions(t, d))
 
 
 def promotion_lift_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promotion lift split by product tag: which promotions move which kinds of product."""
-    d = daily_demand(spark, data_dir)
+    t = Tables(spark, data_dir)
+    d = daily_table(t)
     tagged = d.join(products.product_tag_rows(d.select("product")), "product")
-    return promotions.promotion_lift(tagged, expand_promotions(spark, data_dir), by=("tag",))
+    return promotions.promotion_lift(tagged, _running_promotions(t, d), by=("tag",))
+
+
+def _lift_sql(totals: str, keys: str) -> str:
+    """Promotion lift over daily totals with the given key columns (DuckDB)."""
+    return f"""
+WITH demand AS MATERIALIZED ({DAILY_DEMAND_SQL}),
+totals AS ({totals}),
+span AS (SELECT store, min(date) AS lo, max(date) AS hi FROM demand GROUP BY store),
+running AS (
+  SELECT DISTINCT p.store, p.promo_name, CAST(g.d AS DATE) AS date
+  FROM promotions p JOIN span USING (store),
+    generate_series(greatest(p.start_date, lo)::TIMESTAMP, least(p.end_date, hi)::TIMESTAMP, INTERVAL 1 DAY) g(d)
+  WHERE p.start_date <= p.end_date),
+active AS (SELECT {keys}, promo_name, date, total FROM running JOIN totals USING (store, date)),
+days AS (
+  SELECT {keys}, promo_name, date, total, count(*) AS refs, avg(ref_total) AS before
+  FROM (SELECT a.*, CAST(a.date - CAST(7 * k AS INT) AS DATE) AS ref_date FROM active a, range(1, 5) r(k))
+  JOIN (SELECT * EXCLUDE (date, total), date AS ref_date, total AS ref_total FROM totals) USING ({keys}, ref_date)
+  ANTI JOIN (SELECT store, promo_name, date AS ref_date FROM running) USING (store, promo_name, ref_date)
+  GROUP BY ALL),
+compared AS (SELECT {keys}, promo_name, avg(total) AS mean_active, sum(refs) AS refs, avg(before) AS mean_before
+             FROM days GROUP BY ALL)
+SELECT {keys}, promo_name, count(*) AS active_days, any_value(mean_active) AS mean_active,
+  CAST(coalesce(any_value(refs), 0) AS BIGINT) AS reference_days, any_value(mean_before) AS mean_before,
+  any_value(mean_active) / nullif(any_value(mean_before), 0) - 1.0 AS lift
+FROM active LEFT JOIN compared USING ({keys}, promo_name) GROUP BY {keys}, promo_name
+"""
 
 
+# Promotion lift per store and promotion name (DuckDB).
+PROMOTION_LIFT_SQL = _lift_sql("SELECT store, date, sum(qty) AS total FROM demand GROUP BY ALL", "store")
+
 _TAG_ROWS_SQL = " UNION ALL ".join(
     f"SELECT product, '{t[len('is_'):]}' AS tag FROM ({PRODUCT_TAGS_SQL}) WHERE {t} = 1" for t in TAG_PATTERNS
 )
 
 # Promotion lift per store, promotion name and product tag (DuckDB).
-PROMOTION_LIFT_BY_TAG_SQL = f"""
-WITH totals AS (SELECT d.store, g.tag, d.date, sum(d.qty) AS total
-                FROM ({DAILY_DEMAND_SQL}) d JOIN ({_TAG_ROWS_SQL}) g USING (product) GROUP BY d.store, g.tag, d.date),
-active AS (SELECT e.store, t.tag, e.promo_name, e.date, t.total
-           FROM ({EXPAND_PROMOTIONS_SQL}) e JOIN totals t USING (store, date)),
-refs AS (SELECT a.store, a.tag, a.promo_name, CAST(a.date - CAST(7 * k AS INT) AS DATE) AS ref_date
-         FROM active a, range(1, 5) r(k)),
-before AS (SELECT r.store, r.tag, r.promo_name, count(*) AS reference_days, avg(t.total) AS mean_before
-           FROM refs r JOIN totals t ON t.store = r.store AND t.tag = r.tag AND t.date = r.ref_date
-           GROUP BY r.store, r.tag, r.promo_name),
-act AS (SELECT store, tag, promo_name, count(*) AS active_days, avg(total) AS mean_active
-        FROM active GROUP BY store, tag, promo_name)
-SELECT act.store, act.promo_name, act.tag, act.active_days, act.mean_active,
-  coalesce(b.reference_days, 0) AS reference_days, b.mean_before, act.mean_active / b.mean_before - 1.0 AS lift
-FROM act LEFT JOIN before b USING (store, tag, promo_name)
-"""
+PROMOTION_LIFT_BY_TAG_SQL = _lift_sql(
+    f"SELECT store, tag, date, sum(qty) AS total FROM demand JOIN ({_TAG_ROWS_SQL}) USING (product) GROUP BY ALL", "store, tag"
+)

@@ -22,7 +22,7 @@ from doughcast.modeling.store_models import (
 from doughcast.operators import features, sales
 from doughcast.operators.orders import order_quantities
 from doughcast.plans.feature_jobs import BASE_DATE, HORIZON, daily_table, daily_weather, feature_rows
-from doughcast.session import job_dir, materialize
+from doughcast.session import data_key, job_dir, materialize
 from doughcast.sources.tables import Tables
 
 # Default cutoff of the hold-out checks, and their length in days.
@@ -87,8 +87,8 @@ def fit_models(
     return models, rows
 
 
-def models_dir_for(spark: SparkSession, cutoff: str) -> str:
-    return job_dir(spark, "models", f"cutoff={cutoff.replace('-', '')}")
+def models_dir_for(spark: SparkSession, data_dir: str, cutoff: str) -> str:
+    return job_dir(spark, "models", data_key(data_dir), f"cutoff={cutoff.replace('-', '')}")
 
 
 def train_store_models(
@@ -104,7 +104,7 @@ def train_store_models(
     """
     t = Tables(spark, data_dir)
     models, rows = fit_models(t, cutoff, settings)
-    out_dir = models_dir or models_dir_for(spark, cutoff)
+    out_dir = models_dir or models_dir_for(spark, t.data_dir, cutoff)
     save_models(models, out_dir)
     scored = score_rows(rows, models, ["store", "target", "log_target", "model_type"])
     pred_units = units(F.col("raw_prediction"), F.col("log_target"))
@@ -135,7 +135,7 @@ def grid_model_rows(t: Tables, grid: DataFrame, as_of: str | None = None) -> Dat
 
 def _ensure_models(spark, t, cutoff, settings, models_dir=None, as_of=None) -> dict[str, StoreModel]:
     models, _ = fit_models(t, cutoff, settings, as_of=as_of)
-    save_models(models, models_dir or models_dir_for(spark, cutoff))
+    save_models(models, models_dir or models_dir_for(spark, t.data_dir, cutoff))
     return models
 
 
@@ -154,11 +154,10 @@ def score_by_store(
     with grid rows but no saved model is an error.
     """
     t = Tables(spark, data_dir)
-    out_dir = models_dir or models_dir_for(spark, base_date)
+    out_dir = models_dir or models_dir_for(spark, data_dir, base_date)
     if models_dir is None:
         _ensure_models(spark, t, base_date, settings, out_dir)
-    grid_stores = sorted(r["store"] for r in daily_table(t).where(
-        F.col("date") < F.lit(base_date).cast("date")).select("store").distinct().collect())
+    grid_stores = sorted(r["store"] for r in daily_table(t).select("store").distinct().collect())
     if not grid_stores:
         return spark.createDataFrame([], "store string, date date, product string, raw_prediction double")
     models = load_models(spark, out_dir, grid_stores)
@@ -284,7 +283,7 @@ def backtest_forecast(
     """
     t = Tables(spark, data_dir)
     daily = daily_table(t)
-    out_dir = job_dir(spark, "backtest", os.path.basename(os.path.normpath(data_dir)))
+    out_dir = job_dir(spark, "backtest", data_key(data_dir))
 
     def one_base(b: str) -> str | None:
         fc = forecast_frame(t, b, horizon, settings, as_of=b)

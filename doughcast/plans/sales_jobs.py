@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doughcast.operators import sales
+from doughcast.session import data_key, job_dir, store_table
 from doughcast.sources.tables import Tables
 
 # Default query parameters.
@@ -30,10 +31,10 @@ def sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_rejects(Tables(spark, data_dir).pos_lines)
 
 
-def write_sales_rejects(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+def write_sales_rejects(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the quarantine table (overwriting) and return it as read back."""
-    sales_rejects(spark, data_dir).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    out = out_path or job_dir(spark, "sales_rejects", data_key(data_dir))
+    return store_table(spark, sales_rejects(spark, data_dir), out)
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def unknown_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def require_known_stores(spark: SparkSession, data_dir: str) -> None:
     """Raise when any table carries a store code missing from the catalogue."""
-    bad = unknown_stores(spark, data_dir).limit(20).collect()
+    bad = unknown_stores(spark, data_dir).orderBy("store", "source_table").collect()
     if bad:
         listed = ", ".join(f"{r['store']} in {r['source_table']}" for r in bad)
         raise ValueError(f"unknown store codes: {listed}")

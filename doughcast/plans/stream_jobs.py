@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doughcast.operators.sales import clean_lines, daily_demand
-from doughcast.session import job_dir
+from doughcast.session import data_key, job_dir
 from doughcast.sources.tables import Tables
 from doughcast.streaming.daily_demand import (
     read_daily_demand_table,
@@ -76,4 +76,4 @@ def _versions(spark: SparkSession, table_dir: str) -> list[int]:
 
 
 def default_state_dir(spark: SparkSession, data_dir: str) -> str:
-    return job_dir(spark, "daily_demand_stream", os.path.basename(os.path.normpath(data_dir)))
+    return job_dir(spark, "daily_demand_stream", data_key(data_dir))

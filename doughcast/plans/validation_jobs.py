@@ -15,6 +15,7 @@ from doughcast.plans.sales_jobs import (
     clean,
     daily_demand,
 )
+from doughcast.session import data_key, job_dir, store_table
 from doughcast.sources.tables import Tables
 
 # Span of the stored forecasts, used by the whole-span R² jobs.
@@ -123,10 +124,10 @@ def error_rows(
     )
 
 
-def write_error_rows(spark: SparkSession, data_dir: str, out_path: str, **params) -> DataFrame:
+def write_error_rows(spark: SparkSession, data_dir: str, out_path: str | None = None, **params) -> DataFrame:
     """Write the error table of a period (overwriting) and return it as read back."""
-    error_rows(spark, data_dir, **params).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    out = out_path or job_dir(spark, "error_rows", data_key(data_dir))
+    return store_table(spark, error_rows(spark, data_dir, **params), out)
 
 
 def validation_by_product(
@@ -321,24 +322,37 @@ GROUP BY d.store, d.date
 """
 
 
+def _forecast_span(t: Tables, start_date: str | None, end_date: str | None) -> tuple[str, str]:
+    """The given dates, with the first and last day that has a forecast in place of missing ones."""
+    first, last = t.forecasts.agg(F.min("forecast_date"), F.max("forecast_date")).first()
+    return start_date or str(first or "1970-01-01"), end_date or str(last or "1970-01-01")
+
+
 def accuracy_by_category(
-    spark: SparkSession, data_dir: str, start_date: str = SPAN_START, end_date: str = SPAN_END
+    spark: SparkSession, data_dir: str, start_date: str | None = None, end_date: str | None = None
 ) -> DataFrame:
-    """Accuracy of the stored forecasts per store and product category over the forecast span."""
+    """Accuracy of the stored forecasts per store and product category over the days that forecasts cover."""
     t = Tables(spark, data_dir)
-    joined = _joined(spark, data_dir, start_date, end_date)
+    joined = _joined(spark, data_dir, *_forecast_span(t, start_date, end_date))
     return validation.accuracy_by_category(joined, validation.product_attributes(t.products))
 
 
 def order_cost_of_error(
-    spark: SparkSession, data_dir: str, start_date: str = SPAN_START, end_date: str = SPAN_END
+    spark: SparkSession, data_dir: str, start_date: str | None = None, end_date: str | None = None
 ) -> DataFrame:
-    """Weekly units and money over- and under-ordered per store over the forecast span."""
+    """Weekly units and money over- and under-ordered per store over the days that forecasts cover."""
     t = Tables(spark, data_dir)
-    joined = _joined(spark, data_dir, start_date, end_date)
+    joined = _joined(spark, data_dir, *_forecast_span(t, start_date, end_date))
     return validation.order_cost_of_error(joined, validation.product_attributes(t.products))
 
 
+# Matched rows of all days that forecasts cover (DuckDB).
+_COVERED_SQL = (
+    _joined_sql("@first", "@last")
+    .replace("DATE '@first'", "(SELECT min(forecast_date) FROM forecasts)")
+    .replace("DATE '@last'", "(SELECT max(forecast_date) FROM forecasts)")
+)
+
 # Attributes of each product name from its latest registration (DuckDB).
 _ATTRIBUTES_SQL = """
 SELECT product, coalesce(category, 'unknown') AS category, unit_price FROM (
@@ -351,7 +365,7 @@ SELECT product, coalesce(category, 'unknown') AS category, unit_price FROM (
 ACCURACY_BY_CATEGORY_SQL = f"""
 WITH j AS (
   SELECT j.*, coalesce(a.category, 'unknown') AS category
-  FROM ({_joined_sql(SPAN_START, SPAN_END)}) j LEFT JOIN ({_ATTRIBUTES_SQL}) a USING (product)),
+  FROM ({_COVERED_SQL}) j LEFT JOIN ({_ATTRIBUTES_SQL}) a USING (product)),
 s AS ({_scores_sql('SELECT * FROM j', 'store, category')}),
 m AS (SELECT store, category, avg(abs(order_qty - actual_qty)) AS mae FROM j
       WHERE order_qty IS NOT NULL GROUP BY store, category)
@@ -366,7 +380,7 @@ SELECT j.store, CAST(date_trunc('week', j.date) AS DATE) AS week_start, count(*)
   sum(greatest(j.actual_qty - j.order_qty, 0))::DOUBLE AS under_units,
   coalesce(sum(greatest(j.order_qty - j.actual_qty, 0) * a.unit_price), 0)::DOUBLE AS over_cost,
   coalesce(sum(greatest(j.actual_qty - j.order_qty, 0) * a.unit_price), 0)::DOUBLE AS under_cost
-FROM ({_joined_sql(SPAN_START, SPAN_END)}) j LEFT JOIN ({_ATTRIBUTES_SQL}) a USING (product)
+FROM ({_COVERED_SQL}) j LEFT JOIN ({_ATTRIBUTES_SQL}) a USING (product)
 WHERE j.order_qty IS NOT NULL
 GROUP BY j.store, CAST(date_trunc('week', j.date) AS DATE)
 """

@@ -9,8 +9,10 @@ takes its place; a job never falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,17 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "doughcast", *parts)
 
 
+def data_key(data_dir: str) -> str:
+    """A folder name that tells data folders apart, also those with the same last name."""
+    return f"{os.path.basename(os.path.normpath(data_dir))}-{hashlib.sha256(os.path.normpath(data_dir).encode()).hexdigest()[:12]}"
+
+
+def store_table(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a table that outlives the application, in place of an earlier one, and read it back."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for files that only this application needs.
 

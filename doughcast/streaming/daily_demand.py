@@ -33,6 +33,10 @@ POS_LINES_SCHEMA = (
 )
 
 
+# Tasks, and files, that a rewritten month is spread over.
+FILES_PER_MONTH = 8
+
+
 def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("month", F.date_format("date", "yyyy-MM"))
 
@@ -43,14 +47,37 @@ def merge_batch(spark: SparkSession, updates: DataFrame, table_dir: str, batch_i
     Only the months that the batch touches are read and rewritten (dynamic
     partition overwrite). The merged months are first written to a staging
     folder named after the batch, so the table is never read and overwritten
-    by the same job, and re-running a batch reproduces the same files.
+    by the same job. A batch that was stopped while it moved months into the table is
+    finished from its complete staging folder: the table may lack months then.
     """
+    staged_path = os.path.join(table_dir, "_staging", f"batch={batch_id}")
+    if not _exists(spark, staged_path, "_SUCCESS"):
+        updates = updates.persist()
+        try:
+            if not _stage(spark, updates, table_dir, staged_path):
+                return
+        finally:
+            updates.unpersist()
+    part = F.pmod(F.xxhash64(*KEY), F.lit(FILES_PER_MONTH))
+    (
+        spark.read.parquet(staged_path)
+        .repartition("month", part)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month")
+        .parquet(table_dir)
+    )
+    fs, staged = _fs(spark, staged_path)
+    fs.delete(staged, True)
+
+
+def _stage(spark: SparkSession, updates: DataFrame, table_dir: str, staged_path: str) -> bool:
+    """Write the merged months of a batch to its staging folder; False when it changes nothing."""
     upd = _with_month(updates.select(*KEY, "qty", "lines"))
     months = [r["month"] for r in upd.select("month").distinct().collect()]
     if not months:
-        return
-    staged_path = os.path.join(table_dir, "_staging", f"batch={batch_id}")
-    if _exists(spark, table_dir):
+        return False
+    if _exists(spark, table_dir, "month="):
         current = spark.read.parquet(table_dir).withColumn("month", F.col("month").cast("string")).where(
             F.col("month").isin(months)
         )
@@ -59,16 +86,7 @@ def merge_batch(spark: SparkSession, updates: DataFrame, table_dir: str, batch_i
     else:
         merged = upd
     merged.write.mode("overwrite").parquet(staged_path)
-    (
-        spark.read.parquet(staged_path)
-        .repartition("month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(table_dir)
-    )
-    fs, staged = _fs(spark, staged_path)
-    fs.delete(staged, True)
+    return True
 
 
 def _fs(spark: SparkSession, path: str):
@@ -77,10 +95,10 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, table_dir: str) -> bool:
-    """True when the table folder already holds at least one month partition."""
-    fs, p = _fs(spark, table_dir)
-    return fs.exists(p) and any(s.getPath().getName().startswith("month=") for s in fs.listStatus(p))
+def _exists(spark: SparkSession, folder: str, prefix: str) -> bool:
+    """True when the folder holds something whose name starts with ``prefix``."""
+    fs, p = _fs(spark, folder)
+    return fs.exists(p) and any(s.getPath().getName().startswith(prefix) for s in fs.listStatus(p))
 
 
 def start_daily_demand_stream(
@@ -90,7 +108,6 @@ def start_daily_demand_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
-    copy_horizon: str | None = None,
 ) -> StreamingQuery:
     """Start the streaming job from a landing folder of POS line Parquet files.
 
@@ -98,13 +115,8 @@ def start_daily_demand_stream(
     ``max_files_per_trigger`` per micro-batch. With ``available_now`` the
     query processes everything landed so far and stops.
 
-    By default every seen ``line_id`` stays in the de-duplication state, so a
-    copy is dropped however late it lands. Where copies are known to land
-    within a bounded time of each other, ``copy_horizon`` (for example
-    ``"2 days"``) keeps only that much landing time in the state, using an
-    ``exported_at`` watermark; lines that land more than the horizon behind
-    the newest landing time are then dropped by the watermark. The sale date
-    plays no part in it, so lines for old sale days are still counted.
+    Every seen ``line_id`` stays in the de-duplication state, so a copy is
+    dropped however late it lands, and no line is dropped for being late.
     """
     lines = (
         spark.readStream.schema(POS_LINES_SCHEMA)
@@ -112,13 +124,7 @@ def start_daily_demand_stream(
         .option("latestFirst", "false")
         .parquet(landing_dir)
     )
-    if copy_horizon is None:
-        distinct_lines = clean_lines(lines).dropDuplicates(["line_id"])
-    else:
-        landed = clean_lines(lines, carry=("exported_at",)).withColumn(
-            "exported_at", F.col("exported_at").cast("timestamp")
-        )
-        distinct_lines = landed.withWatermark("exported_at", copy_horizon).dropDuplicatesWithinWatermark(["line_id"])
+    distinct_lines = clean_lines(lines).dropDuplicates(["line_id"])
     totals = distinct_lines.groupBy(*KEY).agg(F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("lines"))
     writer = (
         totals.writeStream.outputMode("update")

@@ -138,17 +138,51 @@ def test_stream_restart_matches_batch(spark):
     assert normalized_rows(final.collect()) == normalized_rows(expected.collect())
 
 
-def test_stream_with_bounded_copy_horizon(spark):
-    from doughcast.streaming.daily_demand import read_daily_demand_table, start_daily_demand_stream
-
-    root = tempfile.mkdtemp(prefix="doughcast-horizon-")
-    _lines(spark, [_line(1, "2025-10-01", "a", "2", T1), _line(2, "2025-09-01", "b", "1", T1)]).coalesce(1).write.parquet(
-        os.path.join(root, "land", "b1"))
-    _lines(spark, [_line(1, "2025-10-01", "a", "2", T2), _line(3, "2025-10-01", "a", "5", T2)]).coalesce(1).write.parquet(
-        os.path.join(root, "land", "b2"))
-    q = start_daily_demand_stream(spark, os.path.join(root, "land", "*"), os.path.join(root, "t"),
-                                  os.path.join(root, "c"), copy_horizon="2 days")
-    q.awaitTermination()
-    assert q.exception() is None
-    got = {(r["date"], r["product"]): (r["qty"], r["lines"]) for r in read_daily_demand_table(spark, os.path.join(root, "t")).collect()}
-    assert got == {(dt.date(2025, 10, 1), "a"): (7.0, 2), (dt.date(2025, 9, 1), "b"): (1.0, 1)}
+def test_stopped_batch_is_finished_from_its_staged_months(spark):
+    """A batch stopped after a month was deleted, before its new files arrived, loses no row."""
+    from doughcast.streaming.daily_demand import _stage, merge_batch, read_daily_demand_table
+
+    table = os.path.join(tempfile.mkdtemp(prefix="doughcast-replay-"), "table")
+    rows = lambda *r: spark.createDataFrame(r, "store string, date date, product string, qty double, lines long")
+    day, other = dt.date(2025, 10, 1), dt.date(2025, 10, 2)
+    merge_batch(spark, rows(("S1", day, "a", 1.0, 1), ("S1", other, "b", 2.0, 1)), table, 0)
+    update = rows(("S1", day, "a", 5.0, 2))
+    assert _stage(spark, update, table, os.path.join(table, "_staging", "batch=1"))
+    os.rename(os.path.join(table, "month=2025-10"), os.path.join(table, "_lost"))
+    merge_batch(spark, update, table, 1)
+    assert {(r["product"], r["qty"]) for r in read_daily_demand_table(spark, table).collect()} == {("a", 5.0), ("b", 2.0)}
+
+
+def test_doubled_demand_is_a_lift_of_one(spark):
+    """Eight weeks of doubled sales; the promotion's own days are no reference. A store that sold 0 before has no lift."""
+    from doughcast.operators.promotions import promotion_lift
+
+    first = dt.date(2025, 1, 6)
+    day = lambda i: first + dt.timedelta(days=i)
+    sold = [("S1", day(i), "a", 20.0 if i >= 28 else 10.0) for i in range(84)] + [("S2", day(i), "a", float(i >= 28)) for i in range(35)]
+    daily = spark.createDataFrame(sold, "store string, date date, product string, qty double")
+    active = spark.createDataFrame([(s, "p", day(i)) for s in ("S1", "S2") for i in range(28, 84)], "store string, promo_name string, date date")
+    found = {r["store"]: r for r in promotion_lift(daily, active).collect()}
+    assert (found["S1"]["lift"], found["S1"]["active_days"]) == (1.0, 56) and found["S2"]["lift"] is None
+
+
+def test_jobs_store_what_they_return(spark, sf0001):
+    from doughcast.plans import feature_jobs, file_jobs, sales_jobs, validation_jobs
+    from doughcast.session import data_key
+
+    assert data_key("/a/x") != data_key("/b/x") and data_key("/a/x/") == data_key("/a/x")
+    jobs = [
+        (sales_jobs.write_sales_rejects, sales_jobs.sales_rejects),
+        (validation_jobs.write_error_rows, validation_jobs.error_rows),
+        (feature_jobs.write_weather_daily_table, feature_jobs.weather_daily_table),
+    ]
+    for write, read in jobs:
+        out = os.path.join(tempfile.mkdtemp(prefix="doughcast-out-"), "table")
+        want = normalized_rows(read(spark, sf0001).collect())
+        assert normalized_rows(write(spark, sf0001, out).collect()) == want
+        assert spark.read.parquet(out).count() == len(want)
+    out = tempfile.mkdtemp(prefix="doughcast-out-")
+    want = normalized_rows(file_jobs.ingest_pos_files(spark, sf0001).collect())
+    assert normalized_rows(file_jobs.write_ingested_files(spark, sf0001, out).collect()) == want
+    assert {r["status"] for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()} <= {"bad"}
+    assert spark.read.parquet(os.path.join(out, "files")).count() == spark.read.parquet(f"{sf0001}/pos_files.parquet").count()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -35,8 +36,16 @@ def test_scan_reads_only_needed_columns(spark):
 
 
 def test_daily_demand_is_skew_safe(spark):
-    """Copies are removed on line_id, and the per-key sum combines on the map side."""
+    """Copies are removed on columns that include line_id, and the per-key sum combines on the map side."""
     df = sales_jobs.daily_demand(spark, os.path.join(data_root(), "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "hashpartitioning(line_id" in plan
+    assert re.search(r"hashpartitioning\([^)]*line_id", plan)
     assert "partial_sum" in plan
+
+
+def test_period_is_filtered_before_copies_are_removed(spark):
+    """The date filter stands below the shuffle, and hashing, not sorting, finds the copies."""
+    df = sales_jobs.filter_period(spark, os.path.join(data_root(), "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+    assert "2025-10-20" in plan[plan.index("Exchange") :] and "Filter" not in plan[: plan.index("Exchange")]
