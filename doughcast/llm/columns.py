@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
+from typing import TypeVar
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
+
+_KEPT: list[tuple[object, object]] = []
+
+
+def kept_in_worker(key: Hashable, build: Callable[[], T]) -> T:
+    """What ``build`` made for ``key`` earlier in this Python worker, else made now.
+
+    Workers outlive tasks and stages. They keep one such object only, so that the
+    models and word tables of several operators never share a worker's memory.
+    """
+    if not _KEPT or _KEPT[0][0] != key:
+        _KEPT.clear()
+        _KEPT.append((key, build()))
+    return _KEPT[0][1]
+
 
 def unused(df: DataFrame, name: str) -> str:
     """``name``, with underscores put before it until no column of ``df`` has it (case ignored)."""

@@ -11,22 +11,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doughcast.llm.columns import unused
+from doughcast.llm.columns import kept_in_worker, unused
 
 # Characters of labelled text that each language's automaton indexes, and the most of one document.
-SAMPLE_CHARS = 120_000
-DOCUMENT_CHARS = 2_000
+SAMPLE_CHARS = 60_000
+DOCUMENT_CHARS = 1_000
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 # Words whose phrase counts a worker keeps.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 250_000
 # Bits that hold one language's phrase count where the counts of all share a number.
 COUNT_BITS = 48
 
@@ -104,11 +103,6 @@ class LanguageModel:
         return self.names[best], float(1 / np.exp2(cost[best] - cost).sum())
 
 
-@lru_cache(maxsize=2)
-def _model(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
-    return LanguageModel(samples)
-
-
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Mapping[str, str]:
     """A sample of each language's words from labelled rows: at most ``SAMPLE_CHARS`` characters each.
 
@@ -139,7 +133,7 @@ def identify_language(
 
     @F.pandas_udf("lang_pred string, score double")
     def predicted(texts: pd.Series) -> pd.DataFrame:
-        model = _model(known)
+        model = kept_in_worker(("languages", known), lambda: LanguageModel(known))
         return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
 
     found = unused(docs, "found")

@@ -19,6 +19,8 @@ from functools import lru_cache
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
+from doughcast.llm.columns import kept_in_worker
+
 SPACE = "▁"
 # A word with the spaces before it: pieces have spaces at their start only, so none reaches over.
 WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
@@ -27,7 +29,7 @@ MARKS = ".,;:!?|*$%&#"
 PLAIN_WORDS = re.compile(f"{SPACE}*[^{SPACE}\n{MARKS}]+|{SPACE}*[{MARKS}]+|{SPACE}+|\n")
 # Characters of new words that are indexed at once, and words whose ids a worker keeps.
 INDEXED_CHARS = 400_000
-KEPT_WORDS = 800_000
+KEPT_WORDS = 500_000
 UNKNOWN = -1
 
 
@@ -57,7 +59,7 @@ class PieceCodec:
         self.ids = np.array([self.rank[name][1] for name in sorted(self.rank)])
         self.letters = np.array([ord(name) for name in self.rank if len(name) == 1], dtype="<u4")
         self.known: dict[str, bytes] = {}
-        self.follows = lru_cache(maxsize=1_000_000)(self._follows)
+        self.follows = lru_cache(maxsize=300_000)(self._follows)
 
     def _merged(self, text: str) -> list[str]:
         """Merge the best-ranked neighbours, leftmost first, until no two join to a piece."""
@@ -138,4 +140,6 @@ class PieceCodec:
         return b"".join(map(self.octets.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
-codec = lru_cache(maxsize=2)(PieceCodec)
+def codec(path: str) -> PieceCodec:
+    """The worker's codec for a file."""
+    return kept_in_worker(("pieces", path), lambda: PieceCodec(path))

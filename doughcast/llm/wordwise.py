@@ -11,10 +11,11 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 
+from doughcast.llm.columns import kept_in_worker
+
 # White space beyond ASCII's joins runs of white space in ways that need the whole text.
 WIDE_SPACE = re.compile(r"[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 # Special tokens start like this; they are found before anything else is split.
@@ -27,7 +28,7 @@ MARKS = ".,;:!?|*$%&#"
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(0x100) if b not in PRINTABLE)}
 # Words whose ids a worker keeps, some 250 bytes each; when full, it starts again.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 600_000
 
 
 class WordIds(dict):
@@ -72,14 +73,9 @@ class WordIds(dict):
         return SPACED_WORDS.findall(text)
 
 
-@lru_cache(maxsize=4)
-def _word_ids(path: str) -> WordIds:
-    return WordIds(path)
-
-
 def encode(texts: Iterable[str | None], path: str) -> Iterator[bytes]:
     """The ids of each text by the `tokenizers` file at ``path``, without special tokens; none for a null."""
-    known = _word_ids(path)
+    known = kept_in_worker(("words", path), lambda: WordIds(path))
     for text in texts:
         if len(known) > KEPT_WORDS:
             known.clear()
