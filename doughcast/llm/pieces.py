@@ -14,7 +14,6 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
@@ -29,7 +28,10 @@ MARKS = ".,;:!?|*$%&#"
 PLAIN_WORDS = re.compile(f"{SPACE}*[^{SPACE}\n{MARKS}]+|{SPACE}*[{MARKS}]+|{SPACE}+|\n")
 # Characters of new words that are indexed at once, and words whose ids a worker keeps.
 INDEXED_CHARS = 400_000
-KEPT_WORDS = 500_000
+KEPT_WORDS = 600_000
+# Characters of text that are split into words at once.
+SPLIT_CHARS = 5_000_000
+KEPT_PAIRS = 400_000
 UNKNOWN = -1
 
 
@@ -59,7 +61,7 @@ class PieceCodec:
         self.ids = np.array([self.rank[name][1] for name in sorted(self.rank)])
         self.letters = np.array([ord(name) for name in self.rank if len(name) == 1], dtype="<u4")
         self.known: dict[str, bytes] = {}
-        self.follows = lru_cache(maxsize=300_000)(self._follows)
+        self.pairs: dict[tuple[int, int], bool] = {}  # answers of follows
 
     def _merged(self, text: str) -> list[str]:
         """Merge the best-ranked neighbours, leftmost first, until no two join to a piece."""
@@ -72,9 +74,14 @@ class PieceCodec:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _follows(self, last: int, piece: int) -> bool:
+    def follows(self, last: int, piece: int) -> bool:
+        """Whether a text that ends in ``last`` can go on with ``piece``, both staying whole."""
         before = [] if last == UNKNOWN else [self.names[last]]
-        return self._merged("".join([*before, self.names[piece]])) == [*before, self.names[piece]]
+        fits = self._merged("".join([*before, self.names[piece]])) == [*before, self.names[piece]]
+        if len(self.pairs) >= KEPT_PAIRS:
+            self.pairs.clear()
+        self.pairs[last, piece] = fits
+        return fits
 
     def _edges(self, text: str) -> tuple[list[int], list[int], list[int]]:
         """Occurrences of all pieces, and of characters that no piece has, as (start, end, id) by end."""
@@ -102,10 +109,13 @@ class PieceCodec:
         back = [0] * (len(text) + 1)
         for start in bounds:
             last[start] = UNKNOWN
-        follows = self.follows
+        follows, pairs = self.follows, self.pairs
         for start, end, piece in zip(*self._edges(text)):
             before = last[start]
-            if before is not None and last[end] is None and (piece == UNKNOWN or follows(before, piece)):
+            if before is None or last[end] is not None:
+                continue
+            fits = piece == UNKNOWN or pairs.get((before, piece))
+            if fits or fits is None and follows(before, piece):
                 last[end], back[end] = piece, start
         for word, start in zip(words, bounds):
             at, ids = start + len(word), []
@@ -119,8 +129,19 @@ class PieceCodec:
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; none for a null or empty one."""
+        some, size = [], 0
+        for text in texts:
+            some.append(text)
+            size += len(text or "")
+            if size >= SPLIT_CHARS:
+                yield from self._encoded(some)
+                some, size = [], 0
+        yield from self._encoded(some)
+
+    def _encoded(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         whole = [self.processor.normalize(text) if text else "" for text in texts]
         split = [(WORDS if self.mixed.search(text) else PLAIN_WORDS).findall(text) for text in whole]
+        del whole
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
         some, size = [], 0
