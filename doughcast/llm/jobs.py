@@ -28,6 +28,8 @@ from doughcast.llm.token_files import default_tokenizer, read_token_files, write
 from doughcast.llm.toxicity import learn_toxicity, score_toxicity
 from doughcast.session import scratch_dir
 
+# Documents whose ids a worker holds at once.
+CODED_ROWS = 1_000
 WORD_TOKENIZER, BYTE_TOKENIZER, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
@@ -93,7 +95,7 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def coded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = codec(path)
-        for frame in frames:
+        for frame in (batch[at : at + CODED_ROWS] for batch in frames for at in range(0, len(batch), CODED_ROWS)):
             ids = list(own.encode(frame["text"]))
             yield pd.DataFrame({
                 "doc_id": frame["doc_id"].astype("Int64"),

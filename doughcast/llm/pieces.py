@@ -27,11 +27,11 @@ WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 MARKS = ".,;:!?|*$%&#"
 PLAIN_WORDS = re.compile(f"{SPACE}*[^{SPACE}\n{MARKS}]+|{SPACE}*[{MARKS}]+|{SPACE}+|\n")
 # Characters of new words that are indexed at once, and words whose ids a worker keeps.
-INDEXED_CHARS = 400_000
-KEPT_WORDS = 600_000
+INDEXED_CHARS = 200_000
+KEPT_WORDS = 400_000
 # Characters of text that are split into words at once.
-SPLIT_CHARS = 5_000_000
-KEPT_PAIRS = 400_000
+SPLIT_CHARS = 4_000_000
+KEPT_PAIRS = 250_000
 UNKNOWN = -1
 
 
