@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doughcast.functions.tags import TAG_PATTERNS, tag_columns
+from doughcast.functions.tags import TAG_COLUMNS, TAG_PATTERNS, tag_columns
 from doughcast.operators.promotions import any_active
 
 
@@ -80,3 +80,26 @@ def promotion_interactions(
         .join(tags, "product", "left")
     )
     return j.select("store", "date", "product", *interaction_columns(rules))
+
+
+def store_interactions(keys: DataFrame, rules: DataFrame, expanded: DataFrame, tags: DataFrame) -> DataFrame:
+    """Each store's own promotion-by-product features: one row per key and feature that is not 0.
+
+    ``rules`` has (rule_id, store, feature, promo_names, tag, weight); of several
+    rules for a feature, the one with the largest ``rule_id`` holds. ``expanded``
+    has one row per store, promotion name and active day. A rule without a tag
+    applies to all products, one with an unknown tag to none.
+    """
+    latest = rules.groupBy("store", "feature").agg(
+        F.max_by(F.struct("promo_names", "tag", "weight"), "rule_id").alias("rule")
+    )
+    named = latest.select("store", "feature", "rule.tag", "rule.weight", F.explode("rule.promo_names").alias("promo_name"))
+    active = named.join(expanded, ["store", "promo_name"]).select("store", "date", "feature", "tag", "weight").distinct()
+    by_day = active.groupBy("store", "date").agg(F.collect_list(F.struct("feature", "tag", "weight")).alias("rules"))
+    rows = keys.select("store", "date", "product").join(by_day, ["store", "date"]).join(tags, "product")
+    rows = rows.select("store", "date", "product", *TAG_COLUMNS, F.inline("rules"))
+    factor = F.when(F.col("tag").isNull(), 1)
+    for tag in TAG_COLUMNS:
+        factor = factor.when(F.col("tag") == tag, F.col(tag))
+    value = (factor.otherwise(0) * F.col("weight")).alias("value")
+    return rows.select("store", "date", "product", "feature", value).where("value != 0")

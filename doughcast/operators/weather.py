@@ -7,7 +7,7 @@ exploded by position, all in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DAILY_SCHEMA = (
@@ -115,6 +115,23 @@ def plan_weather_ranges(bounds: DataFrame, base_date: str, horizon: int, as_of:
     return ranges.where(F.col("range_start") <= F.col("range_end"))
 
 
+def weather_refetch_ranges(bounds: DataFrame, flat: DataFrame, stores: DataFrame) -> DataFrame:
+    """Unbroken runs of days between a store's first and last sale that lack observed weather.
+
+    A day is covered by one archive row that has both measures; forecasts never
+    cover a day. Coordinates are null for stores that the catalogue lacks.
+    """
+    needed = bounds.select("store", F.explode(F.sequence("first_date", "last_date")).alias("date"))
+    complete = (F.col("source") == "archive") & F.col("temp_max").isNotNull() & F.col("precip").isNotNull()
+    missing = needed.join(flat.where(complete).select("store", "date"), ["store", "date"], "left_anti")
+    # Within a run, the date and its rank grow alike. A store has one row a day at most.
+    rank = F.row_number().over(Window.partitionBy("store").orderBy("date"))
+    runs = missing.withColumn("run", F.date_sub("date", rank)).groupBy("store", "run").agg(
+        F.min("date").alias("range_start"), F.max("date").alias("range_end"), F.count(F.lit(1)).alias("days")
+    )
+    return runs.join(stores.select("store", "lat", "lon"), "store", "left").drop("run")
+
+
 def merge_prefer_right(left: DataFrame, right: DataFrame, on: list[str], how: str = "left") -> DataFrame:
     """Equi-join where, on shared non-key columns, the right value wins unless it is null.
 

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_root
-from doughcast.plans import feature_jobs, sales_jobs, validation_jobs
+from doughcast.plans import demand_jobs, feature_jobs, sales_jobs, validation_jobs
 
 # (job module, job name); the reference SQL is the module's <NAME>_SQL constant.
 JOBS = [
@@ -35,6 +35,11 @@ JOBS = [
         "plan_weather_ranges", "merge_prefer_right", "store_day_features", "training_rows", "prediction_grid",
         "encode_features",
     )
+] + [
+    (demand_jobs, n)
+    for n in (
+        "canonical_demand", "past_sales_features", "store_interaction_features", "weather_refetch_ranges",
+    )
 ]
 
 
