@@ -162,7 +162,8 @@ def score_by_store(
         return spark.createDataFrame([], "store string, date date, product string, raw_prediction double")
     models = load_models(spark, out_dir, grid_stores)
     grid = forecast_grid(t, base_date, horizon, grid_stores)
-    return score_rows(grid_model_rows(t, grid), models, ["store", "date", "product"])
+    rows = materialize(spark, grid_model_rows(t, grid), "grid", ["store"])
+    return score_rows(rows, models, ["store", "date", "product"])
 
 
 def order_quantity(
@@ -176,33 +177,93 @@ def order_quantity(
     )
 
 
+FORECAST_SCHEMA = "store string, date date, product string, predicted_qty double, order_qty bigint"
+
+
+def forecast_with(
+    t: Tables, models: dict[str, StoreModel], base_date: str, horizon: int, as_of: str | None = None
+) -> DataFrame:
+    """Units and order quantities of every store that has a model.
+
+    The grid's features are written once, by store, so that each store's
+    scoring reads its own rows and not the whole feature plan again.
+    """
+    grid = forecast_grid(t, base_date, horizon, sorted(models))
+    rows = materialize(t.spark, grid_model_rows(t, grid, as_of), "grid", ["store"])
+    raw = score_rows(rows, models, ["store", "date", "product"])
+    return order_quantities(raw, t.stores).select("store", "date", "product", "predicted_qty", "order_qty")
+
+
+def store_forecast(t: Tables, forecast: DataFrame, base_date: str, stores: list[str], out_dir: str) -> DataFrame:
+    """Write a forecast by store and base date, in place of an earlier one of theirs, and read it back."""
+    day = F.lit(base_date).cast("date")
+    dated = forecast.withColumn("base_date", day)
+    writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("base_date", "store").parquet(out_dir)
+    back = t.spark.read.schema(dated.schema).parquet(out_dir)
+    return back.where((F.col("base_date") == day) & F.col("store").isin(stores)).select(*forecast.columns)
+
+
 def forecast_frame(
     t: Tables, base_date: str, horizon: int, settings: ModelSettings, as_of: str | None = None
+) -> DataFrame | None:
+    """Fit on days before ``base_date`` and forecast every store's grid; None where no store has such days."""
+    models, _ = fit_models(t, base_date, settings, as_of=as_of)
+    return forecast_with(t, models, base_date, horizon, as_of) if models else None
+
+
+def forecast_demand(
+    spark: SparkSession,
+    data_dir: str,
+    base_date: str = BASE_DATE,
+    horizon: int = HORIZON,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Fit on days before ``base_date`` and forecast every store's grid: units and order quantities."""
+    """Fit a model per store, then write and return its daily units and order quantities over the horizon."""
     if horizon < 1:
         raise ValueError("horizon must be at least 1")
-    models, _ = fit_models(t, base_date, settings, as_of=as_of)
+    t = Tables(spark, data_dir)
+    models, _ = fit_models(t, base_date, settings)
     if not models:
-        return None
-    grid = forecast_grid(t, base_date, horizon, sorted(models))
-    raw = score_rows(grid_model_rows(t, grid, as_of), models, ["store", "date", "product"])
-    return order_quantities(raw, t.stores).select("store", "date", "product", "predicted_qty", "order_qty")
+        return spark.createDataFrame([], FORECAST_SCHEMA)
+    out = out_dir or job_dir(spark, "forecasts", data_key(data_dir))
+    return store_forecast(t, forecast_with(t, models, base_date, horizon), base_date, sorted(models), out)
 
 
-def forecast_demand(
+def forecast_saved_models(
     spark: SparkSession,
     data_dir: str,
     base_date: str = BASE_DATE,
     horizon: int = HORIZON,
-    settings: ModelSettings = DEFAULT_SETTINGS,
+    stores: list[str] | None = None,
+    cutoff: str = HOLDOUT_CUTOFF,
+    models_dir: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Daily units and order quantities per store and product over the horizon."""
+    """Forecast chosen stores from the models that :func:`train_store_models` saved; nothing is fitted.
+
+    Without ``stores``, all stores of the catalogue with sales before ``cutoff``
+    are forecast. An unknown store, or one without a saved model, is an error.
+    The forecast is written by store and base date and read back.
+    """
+    if horizon < 1:
+        raise ValueError("horizon must be at least 1")
     t = Tables(spark, data_dir)
-    out = forecast_frame(t, base_date, horizon, settings)
-    if out is None:
-        return spark.createDataFrame([], "store string, date date, product string, predicted_qty double, order_qty bigint")
-    return out
+    if stores is None:
+        sold = daily_table(t).where(F.col("date") < F.lit(cutoff).cast("date"))
+        known = t.stores.join(sold, "store", "left_semi")
+    else:
+        known = t.stores.where(F.col("store").isin(stores))
+    chosen = sorted(r["store"] for r in known.select("store").distinct().collect())
+    unknown = sorted(set(stores or ()) - set(chosen))
+    if unknown:
+        raise ValueError(f"unknown stores: {', '.join(unknown)}")
+    if not chosen:
+        return spark.createDataFrame([], FORECAST_SCHEMA)
+    models = load_models(spark, models_dir or models_dir_for(spark, data_dir, cutoff), chosen)
+    out = out_dir or job_dir(spark, "saved_model_forecasts", data_key(data_dir))
+    return store_forecast(t, forecast_with(t, models, base_date, horizon), base_date, chosen, out)
 
 
 def holdout_check(

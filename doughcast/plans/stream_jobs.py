@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doughcast.operators.sales import clean_lines, daily_demand
-from doughcast.session import data_key, job_dir
+from doughcast.session import data_key, job_dir, store_table
 from doughcast.sources.tables import Tables
 from doughcast.streaming.daily_demand import (
     read_daily_demand_table,
@@ -46,6 +46,12 @@ def upsert_daily_demand(spark: SparkSession, data_dir: str, watermark: str = UPS
     return merge_lines(existing, lines, lines.where(F.col("exported_at") > wm))
 
 
+def write_upserted_demand(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store the merged daily demand table in place of an earlier one and return what was stored."""
+    out = out_path or job_dir(spark, "upserted_demand", data_key(data_dir))
+    return store_table(spark, upsert_daily_demand(spark, data_dir), out)
+
+
 def merge_into_table(spark: SparkSession, table_dir: str, history_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
     """Merge new lines into a stored daily demand table (a new version is written beside it).
 
