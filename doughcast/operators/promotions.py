@@ -163,6 +163,8 @@ def pivot_promotions(expanded: DataFrame) -> DataFrame:
         .agg(F.max(F.lit(1)))
     )
     flag_cols = sorted(c for c in wide.columns if c not in ("store", "date"))
+    if "event_any" in flag_cols:
+        raise ValueError("a promotion may not be named 'any': event_any is the any-promotion flag")
     return wide.select(
         "store",
         "date",

@@ -210,3 +210,9 @@ def test_grid_encoding_and_orders(spark):
     bad = spark.createDataFrame([("S1", "p", float("nan"))], "store string, product string, raw_prediction double")
     with pytest.raises(Exception):
         order_quantities(bad, stores).collect()
+
+
+def test_pivot_rejects_the_reserved_promotion_name(spark):
+    active = spark.createDataFrame([("S1", "any", d("10-20"))], "store string, promo_name string, date date")
+    with pytest.raises(ValueError, match="any"):
+        promotions.pivot_promotions(active)
