@@ -1,9 +1,10 @@
-"""Remove boilerplate lines: those on a large share of a site's pages.
+"""Remove boilerplate lines: those on many otherwise different pages of a site.
 
 For each host, the pages that contain a line are divided by all its pages. Exact
-copies of a page count as one, so a page that was copied often keeps its lines.
-At most (lines a page / ratio) lines of a host can reach the ratio, which bounds
-what each page is compared with.
+copies of a page count as one, and so do near copies, told by a sketch of their
+word pairs; a page that was copied often keeps its lines. At most
+(lines a page / ratio) lines of a host can reach the ratio, which bounds what each
+page is compared with.
 """
 
 from __future__ import annotations
@@ -15,8 +16,14 @@ from doughcast.llm.columns import unused
 from doughcast.session import materialize
 
 # The share of a host's pages from which a line is boilerplate, and the fewest pages it must be on.
-BOILERPLATE_RATIO = 0.1
+# A site in several languages has a header for each; one that only some pages of one language
+# carry is on about 2 % of all pages, and on fewer where the language is rare.
+BOILERPLATE_RATIO = 0.005
 LEAST_PAGES = 5
+# The least share of a line's pages that must differ in more than a few words. Near copies stay well
+# below it, as few of them have a sketch of their own.
+DIFFERENT_SHARE = 1 / 3
+SKETCH_PAIRS = 3
 
 
 def _lines(text: Column) -> Column:
@@ -27,18 +34,29 @@ def _mark(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _sketch(text: Column) -> Column:
+    """A hash of the word pairs with the lowest hashes: an edit elsewhere in the text leaves it as it is."""
+    words = F.split(F.trim(text), r"\s+")
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
+    return F.xxhash64(F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH_PAIRS))
+
+
 def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
     """Return (host, lines): the hashes of each host's boilerplate lines. Blank lines never count."""
     marks = F.array_distinct(F.transform(F.filter(_lines(F.col(text)), lambda x: F.trim(x) != ""), _mark))
-    pages = docs.select(F.col(host).alias("host"), F.xxhash64(text).alias("page"), marks.alias("lines"))
-    pages = pages.where(F.col(text).isNotNull()).groupBy("host", "page").agg(F.first("lines").alias("lines"))
+    pages = docs.where(F.col(text).isNotNull()).select(
+        F.col(host).alias("host"), F.xxhash64(text).alias("page"), _sketch(F.col(text)).alias("sketch"), marks.alias("lines")
+    )
+    pages = pages.groupBy("host", "page").agg(F.first("sketch").alias("sketch"), F.first("lines").alias("lines"))
     # The null line counts the host's pages.
-    listed = pages.select("host", F.explode(F.array_append("lines", F.lit(None).cast("long"))).alias("line"))
-    counts = listed.groupBy("host", "line").agg(F.count("*").alias("n"))
-    counts = materialize(docs.sparkSession, counts.where(F.col("line").isNull() | (F.col("n") >= LEAST_PAGES)), "line_counts")
-    totals = counts.where("line is null").select(F.col("host").alias("site"), F.col("n").alias("pages"))
+    listed = pages.select("host", "sketch", F.explode(F.array_append("lines", F.lit(None).cast("long"))).alias("line"))
+    alike = listed.groupBy("host", "line", "sketch").agg(F.count("*").alias("n"))
+    counts = alike.groupBy("host", "line").agg(F.sum("n").alias("n"), F.count("*").alias("different"))
+    counts = counts.where(F.col("line").isNull() | (F.col("different") >= F.greatest(F.lit(LEAST_PAGES), DIFFERENT_SHARE * F.col("n"))))
+    counts = materialize(docs.sparkSession, counts, "line_counts")
+    totals = counts.where("line is null").select(F.col("host").alias("site"), F.col("different").alias("pages"))
     common = counts.where("line is not null").join(totals, F.col("host").eqNullSafe(F.col("site")))
-    common = common.where(F.col("n") >= BOILERPLATE_RATIO * F.col("pages"))
+    common = common.where(F.col("different") >= BOILERPLATE_RATIO * F.col("pages"))
     return common.groupBy("host").agg(F.collect_set("line").alias("lines"))
 
 
