@@ -107,12 +107,14 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
     """A sample of each language's words from labelled rows: at most ``SAMPLE_CHARS`` characters each.
 
     Documents are drawn by a hash of their text, each gives ``DOCUMENT_CHARS`` at most,
-    and rows without text or language are left out.
+    and rows without text or language are left out. Copies count once, so a text that is
+    repeated often takes no room from the others.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull() & (F.trim(text) != ""))
     rows = rows.select(F.col(lang).alias("lang"), F.substring(text, 1, DOCUMENT_CHARS).alias("part"))
-    rows = rows.withColumn("draw", F.pmod(F.xxhash64("part"), F.lit(1 << 40)) / (1 << 40))
-    sizes = rows.groupBy("lang").agg(F.sum(F.length("part")).alias("size"))
+    rows = rows.withColumn("mark", F.xxhash64("part")).withColumn("draw", F.pmod("mark", F.lit(1 << 40)) / (1 << 40))
+    distinct = rows.groupBy("lang", "mark").agg(F.max(F.length("part")).alias("size"))
+    sizes = distinct.groupBy("lang").agg(F.sum("size").alias("size"))
     drawn = rows.join(F.broadcast(sizes), "lang").where(F.col("draw") * F.col("size") < SAMPLE_CHARS)
     texts: dict[str, str] = {}
     for row in drawn.select("lang", "part").distinct().orderBy("lang", "part").toLocalIterator():
