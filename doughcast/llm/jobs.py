@@ -18,6 +18,7 @@ from doughcast.llm.columns import fold
 from doughcast.llm.language import identify_language, learn_languages
 from doughcast.llm.line_dedup import drop_boilerplate
 from doughcast.llm.linear import labelled_sample
+from doughcast.llm.mixing import mix_sources
 from doughcast.llm.neighbours import nearest_neighbours
 from doughcast.llm.packing import pack_documents
 from doughcast.llm.pieces import codec
@@ -119,3 +120,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _table(spark, data_dir, "documents"), fold("doc_id", 4) == 2
     samples = learn_languages(docs.where(~held_out))
     return identify_language(docs, samples, keep={"doc_id": F.col("doc_id"), "held_out": held_out})
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of all sources by weight."""
+    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    mix = mix_sources(_table(spark, data_dir, "documents").select("doc_id", "source", size.alias("size")))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
