@@ -12,10 +12,13 @@ hot store, day or product never concentrates raw lines in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doughcast.functions.parse import empty_as_null, parse_qty, parse_sale_date, strip_ws, valid_product
+from doughcast.operators.ranking import ranked
 
 KEY = ["store", "date", "product"]
 
@@ -186,11 +189,15 @@ def trailing_baseline(daily: DataFrame, start_date: str, days_prior: int = 7) ->
     )
 
 
+def trailing_baselines(daily: DataFrame, start_dates: Sequence[str], days_prior: int = 7) -> DataFrame:
+    """:func:`trailing_baseline` for several start dates at once, with each one's ``base_date``."""
+    base = F.explode(F.array(*[F.lit(d).cast("date") for d in start_dates]))
+    rows = daily.withColumn("base_date", base)
+    rows = rows.where((F.col("date") >= F.date_sub("base_date", days_prior)) & (F.col("date") < F.col("base_date")))
+    return rows.groupBy("store", "product", "base_date").agg(F.bround(F.avg("qty"), 0).alias("baseline_qty"))
+
+
 def order_output(daily: DataFrame) -> DataFrame:
     """Daily demand rows numbered per store by date, then product in code-point order."""
-    w = Window.partitionBy("store").orderBy("date", "product")
-    return (
-        daily.select("store", "date", "product", "qty")
-        .withColumn("rn", F.row_number().over(w).cast("bigint"))
-        .orderBy("store", "rn")
-    )
+    numbered = ranked(daily.select("store", "date", "product", "qty"), ["store"], ["date", "product"], "rn")
+    return numbered.withColumn("rn", F.col("rn") + 1).orderBy("store", "rn")

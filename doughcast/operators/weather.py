@@ -72,6 +72,34 @@ def union_weather(flat: DataFrame) -> DataFrame:
     return best.select("store", "date", "w.source", "w.payload_id", "w.temp_max", "w.precip")
 
 
+def weather_as_known(flat: DataFrame) -> DataFrame:
+    """Every row that :func:`union_weather` would have chosen at some moment, and for how long.
+
+    A row holds from ``known_from``, when its payload was fetched, until ``known_until``, when a better one
+    was; null if none was yet. At any moment, at most one row of a store and date is in force.
+    """
+    best = F.struct(
+        (F.col("source") == "archive").alias("is_archive"), "fetched_at", "payload_id", (-F.col("pos")).alias("neg_pos"),
+        "source", "temp_max", "precip",
+    )
+    day = Window.partitionBy("store", "date")
+    # The frame ends with all payloads of the same moment, so a row replaced at once never appears.
+    held = flat.where(F.col("date").isNotNull()).select("store", "date", F.max(best).over(day.orderBy("fetched_at")).alias("w")).distinct()
+    return held.select(
+        "store", "date", "w.payload_id", "w.source", F.col("w.fetched_at").alias("known_from"),
+        F.lead("w.fetched_at").over(day.orderBy("w.fetched_at")).alias("known_until"), "w.temp_max", "w.precip",
+    )
+
+
+def attach_as_known(rows: DataFrame, known: DataFrame, moment: F.Column) -> DataFrame:
+    """``rows`` of (store, date, ...) with the weather of their date as it was known at ``moment``."""
+    then = rows.withColumn("_moment", moment)
+    known = known.select(F.col("store").alias("_store"), F.col("date").alias("_date"), "known_from", "known_until", *MEASURES)
+    in_force = (F.col("known_from") <= F.col("_moment")) & (F.col("known_until").isNull() | (F.col("_moment") < F.col("known_until")))
+    joined = then.join(known, (F.col("store") == F.col("_store")) & (F.col("date") == F.col("_date")) & in_force, "left")
+    return joined.select(*rows.columns, *MEASURES)
+
+
 def fill_weather_within_day(flat: DataFrame) -> DataFrame:
     """Per store and date, the maximum non-null value of each measure over all landed rows."""
     return (

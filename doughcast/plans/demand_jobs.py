@@ -75,6 +75,11 @@ def weather_refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.weather_refetch_ranges(key_bounds(daily_table(t)), flat, t.stores)
 
 
+def weather_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of each store's weather, and from when until when."""
+    return weather.weather_as_known(weather.flatten_weather(Tables(spark, data_dir).weather_payloads))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -141,3 +146,15 @@ runs AS (
 SELECT r.store, min(date) AS range_start, max(date) AS range_end, count(*) AS days, any_value(lat) AS lat, any_value(lon) AS lon
 FROM runs r LEFT JOIN stores s ON s.store = r.store GROUP BY r.store, run
 """
+
+_RANK = "(@.source = 'archive', @.fetched_at, @.payload_id, -@.pos)"
+_BETTER = f"b.store = r.store AND b.date = r.date AND {_RANK.replace('@', 'b')} > {_RANK.replace('@', 'r')}"
+
+# Weather rows that no row fetched by then could beat, until a better one came (DuckDB).
+WEATHER_AS_KNOWN_SQL = f"""
+WITH flat AS MATERIALIZED ({FLATTEN_WEATHER_SQL})
+SELECT store, date, payload_id, source, fetched_at AS known_from,
+  (SELECT min(fetched_at) FROM flat b WHERE {_BETTER}) AS known_until, temp_max, precip
+FROM flat r
+WHERE date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM flat b WHERE {_BETTER} AND b.fetched_at <= r.fetched_at)
+"""

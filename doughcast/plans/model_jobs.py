@@ -1,27 +1,33 @@
-"""Model jobs: training rows, per-store fitting, scoring, forecasts, hold-out checks and back-tests."""
+"""Model jobs: fitting, scoring, forecasts, hold-out checks, model choice and back-tests.
+
+Each job fits all models that it needs together; see :mod:`doughcast.modeling.boosting`.
+"""
 
 from __future__ import annotations
 
-import os
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doughcast.functions.calendar import calendar_columns
+from doughcast.modeling.boosting import POISSON, SQUARED
 from doughcast.modeling.store_models import (
     DEFAULT_SETTINGS,
+    SHARED_KEYS,
+    Models,
     ModelSettings,
-    StoreModel,
-    fit_stores,
+    fit_models,
     load_models,
     save_models,
     score_rows,
     units,
 )
-from doughcast.operators import features, sales
+from doughcast.operators import calendar, features, sales, weather
 from doughcast.operators.orders import order_quantities
-from doughcast.plans.feature_jobs import BASE_DATE, HORIZON, daily_table, daily_weather, feature_rows
+from doughcast.operators.weather import MEASURES
+from doughcast.plans.feature_jobs import BASE_DATE, HORIZON, daily_table, daily_weather, key_bounds, store_dates
+from doughcast.plans.model_inputs import KEY, PAST, RULE, input_names, inputs, targets, with_target
 from doughcast.session import data_key, job_dir, materialize
 from doughcast.sources.tables import Tables
 
@@ -31,60 +37,24 @@ HOLDOUT_DAYS = 28
 BASELINE_DAYS = 7
 
 
-def _d(s: str) -> date:
-    return date.fromisoformat(s)
-
-
-def model_rows(rows: DataFrame) -> DataFrame:
-    """Wide feature rows ready for a model: integer promotion columns, ``product`` kept as the key."""
-    return features.finalize_features(rows).withColumnRenamed("product_text", "product")
+def _day(text: str) -> F.Column:
+    return F.lit(text).cast("date")
 
 
-def training_frame(t: Tables, cutoff: str, as_of: str | None = None) -> DataFrame:
-    """Feature rows with ``target`` for every daily demand key before ``cutoff``.
-
-    ``target`` is ``max(qty, 0)``, on log1p where the store's ``log_target`` is
-    set. Poisson stores drop rows with missing weather. The frame is written
-    once, partitioned by store, because every store's fit reads it.
-    """
-    daily = daily_table(t).where(F.col("date") < F.lit(cutoff).cast("date"))
-    rows = model_rows(feature_rows(t, daily, daily_weather(t.weather_payloads, as_of)))
-    s = t.stores.select("store", "model_type", "log_target")
-    clipped = F.greatest(F.col("qty"), F.lit(0.0))
-    j = rows.join(s, "store")
-    weather_ok = F.col("temp_max").isNotNull() & F.col("precip").isNotNull()
-    out = j.where((F.col("model_type") != "poisson") | weather_ok).withColumn(
-        "target", F.when(F.col("log_target"), F.log1p(clipped)).otherwise(clipped)
-    )
-    return materialize(t.spark, out, "training", ["store"])
+# ---------------------------------------------------------------------------
+# One model per store: train, save, forecast
 
 
-def _store_info(rows: DataFrame) -> list[dict]:
-    """Model type and target transform of each store with rows (one small row per store)."""
-    info = rows.select("store", "model_type", "log_target").distinct().collect()
-    return sorted((r.asDict() for r in info), key=lambda r: r["store"])
+def training_frame(t: Tables, cutoff: str) -> DataFrame:
+    """Model inputs and ``target`` of every daily demand row before ``cutoff``, written once."""
+    daily = daily_table(t).where(F.col("date") < _day(cutoff))
+    return materialize(t.spark, targets(t, inputs(t, daily, daily_weather(t.weather_payloads))), "training")
 
 
-def _feature_lists(t: Tables) -> dict[str, list[str]]:
-    """Ordered feature names per store (tens of names per store)."""
-    fl = features.feature_lists(t.stores, t.promotions).collect()
-    out: dict[str, list[tuple[int, str]]] = {}
-    for r in fl:
-        out.setdefault(r["store"], []).append((r["position"], r["feature"]))
-    return {s: [f for _, f in sorted(v)] for s, v in out.items()}
-
-
-def fit_models(
-    t: Tables, cutoff: str, settings: ModelSettings = DEFAULT_SETTINGS, model_types: tuple[str, ...] | None = None,
-    as_of: str | None = None,
-) -> tuple[dict[str, StoreModel], DataFrame]:
-    """Fit a model for every store with training rows before ``cutoff``; returns models and rows."""
-    rows = training_frame(t, cutoff, as_of)
-    info = _store_info(rows)
-    if model_types is not None:
-        info = [s for s in info if s["model_type"] in model_types]
-    models = fit_stores(rows, info, _feature_lists(t), settings)
-    return models, rows
+def fit_stores(t: Tables, cutoff: str, settings: ModelSettings = DEFAULT_SETTINGS) -> Models:
+    """A model for every store with sales before ``cutoff``."""
+    rows = training_frame(t, cutoff)
+    return fit_models(rows, input_names(rows), settings)
 
 
 def models_dir_for(spark: SparkSession, data_dir: str, cutoff: str) -> str:
@@ -103,40 +73,25 @@ def train_store_models(
     ``train_rmse`` is measured in units (log1p undone) on the training rows.
     """
     t = Tables(spark, data_dir)
-    models, rows = fit_models(t, cutoff, settings)
-    out_dir = models_dir or models_dir_for(spark, t.data_dir, cutoff)
-    save_models(models, out_dir)
-    scored = score_rows(rows, models, ["store", "target", "log_target", "model_type"])
-    pred_units = units(F.col("raw_prediction"), F.col("log_target"))
-    target_units = units(F.col("target"), F.col("log_target"))
-    n_feat = features.feature_lists(t.stores, t.promotions).groupBy("store").agg(
-        F.count(F.lit(1)).cast("int").alias("n_features")
-    )
-    summary = scored.groupBy("store", "model_type").agg(
-        F.count(F.lit(1)).alias("train_rows"),
-        F.sqrt(F.avg((pred_units - target_units) ** 2)).alias("train_rmse"),
+    models = fit_stores(t, cutoff, settings)
+    save_models(models, models_dir or models_dir_for(spark, data_dir, cutoff))
+    listed = features.feature_lists(t.stores, t.promotions).groupBy("store").agg(F.count("*").cast("int").alias("n_features"))
+    about = models.about.select(F.col("model").alias("store"), F.col("rows").alias("train_rows"), F.col("rmse").alias("train_rmse"))
+    return about.join(t.stores.select("store", "model_type"), "store").join(listed, "store", "left").select(
+        "store", "model_type", "train_rows", "n_features", "train_rmse"
     )
-    return summary.join(n_feat, "store", "left").select("store", "model_type", "train_rows", "n_features", "train_rmse")
 
 
-def forecast_grid(t: Tables, base_date: str, horizon: int, stores: list[str]) -> DataFrame:
-    """Grid keys for the stores that have a model: every clean product x each horizon day.
+def score_grid(t: Tables, models: Models, base_date: str, horizon: int) -> DataFrame:
+    """Raw output for every product and horizon day of the stores that have a model.
 
     A product has a clean line on some day exactly when it has a daily demand
     row, so the product list is read from the daily table.
     """
-    products = daily_table(t).select("store", "product").distinct().where(F.col("store").isin(stores))
-    return features.prediction_grid(products, base_date, horizon)
-
-
-def grid_model_rows(t: Tables, grid: DataFrame, as_of: str | None = None) -> DataFrame:
-    return model_rows(feature_rows(t, grid, daily_weather(t.weather_payloads, as_of)))
-
-
-def _ensure_models(spark, t, cutoff, settings, models_dir=None, as_of=None) -> dict[str, StoreModel]:
-    models, _ = fit_models(t, cutoff, settings, as_of=as_of)
-    save_models(models, models_dir or models_dir_for(spark, t.data_dir, cutoff))
-    return models
+    products = daily_table(t).select("store", "product").distinct()
+    products = products.join(models.about.select(F.col("model").alias("store")), "store", "left_semi")
+    rows = inputs(t, features.prediction_grid(products, base_date, horizon), daily_weather(t.weather_payloads))
+    return score_rows(rows.withColumn("model", F.col("store")), input_names(rows), models, KEY)
 
 
 def score_by_store(
@@ -149,49 +104,35 @@ def score_by_store(
 ) -> DataFrame:
     """Raw model output for every grid row, each store scored by its own saved model.
 
-    Models are fitted with ``cutoff = base_date`` and saved, then loaded back
-    for scoring, so the scores are those of the persisted models. A store
-    with grid rows but no saved model is an error.
+    Without ``models_dir``, models are fitted on days before ``base_date`` and saved first. They are always
+    loaded back for scoring. A store with grid rows but no saved model is an error.
     """
     t = Tables(spark, data_dir)
-    out_dir = models_dir or models_dir_for(spark, data_dir, base_date)
     if models_dir is None:
-        _ensure_models(spark, t, base_date, settings, out_dir)
-    grid_stores = sorted(r["store"] for r in daily_table(t).select("store").distinct().collect())
-    if not grid_stores:
+        models_dir = models_dir_for(spark, data_dir, base_date)
+        save_models(fit_stores(t, base_date, settings), models_dir)
+    stores = [r["store"] for r in daily_table(t).select("store").distinct().collect()]
+    if not stores:
         return spark.createDataFrame([], "store string, date date, product string, raw_prediction double")
-    models = load_models(spark, out_dir, grid_stores)
-    grid = forecast_grid(t, base_date, horizon, grid_stores)
-    rows = materialize(spark, grid_model_rows(t, grid), "grid", ["store"])
-    return score_rows(rows, models, ["store", "date", "product"])
+    return score_grid(t, load_models(spark, models_dir, stores), base_date, horizon).select(*KEY, "raw_prediction")
 
 
 def order_quantity(
     spark: SparkSession, data_dir: str, base_date: str = BASE_DATE, horizon: int = HORIZON
 ) -> DataFrame:
     """Predicted units and order quantities from the raw scores of every grid row."""
-    t = Tables(spark, data_dir)
     raw = score_by_store(spark, data_dir, base_date, horizon)
-    return order_quantities(raw, t.stores).select(
-        "store", "date", "product", "raw_prediction", "predicted_qty", "order_qty"
-    )
+    stores = Tables(spark, data_dir).stores
+    return order_quantities(raw, stores).select(*KEY, "raw_prediction", "predicted_qty", "order_qty")
 
 
 FORECAST_SCHEMA = "store string, date date, product string, predicted_qty double, order_qty bigint"
 
 
-def forecast_with(
-    t: Tables, models: dict[str, StoreModel], base_date: str, horizon: int, as_of: str | None = None
-) -> DataFrame:
-    """Units and order quantities of every store that has a model.
-
-    The grid's features are written once, by store, so that each store's
-    scoring reads its own rows and not the whole feature plan again.
-    """
-    grid = forecast_grid(t, base_date, horizon, sorted(models))
-    rows = materialize(t.spark, grid_model_rows(t, grid, as_of), "grid", ["store"])
-    raw = score_rows(rows, models, ["store", "date", "product"])
-    return order_quantities(raw, t.stores).select("store", "date", "product", "predicted_qty", "order_qty")
+def forecast_with(t: Tables, models: Models, base_date: str, horizon: int) -> DataFrame:
+    """Units and order quantities of every store that has a model."""
+    raw = score_grid(t, models, base_date, horizon).drop("log_target")
+    return order_quantities(raw, t.stores).select(*KEY, "predicted_qty", "order_qty")
 
 
 def store_forecast(t: Tables, forecast: DataFrame, base_date: str, stores: list[str], out_dir: str) -> DataFrame:
@@ -204,14 +145,6 @@ def store_forecast(t: Tables, forecast: DataFrame, base_date: str, stores: list[
     return back.where((F.col("base_date") == day) & F.col("store").isin(stores)).select(*forecast.columns)
 
 
-def forecast_frame(
-    t: Tables, base_date: str, horizon: int, settings: ModelSettings, as_of: str | None = None
-) -> DataFrame | None:
-    """Fit on days before ``base_date`` and forecast every store's grid; None where no store has such days."""
-    models, _ = fit_models(t, base_date, settings, as_of=as_of)
-    return forecast_with(t, models, base_date, horizon, as_of) if models else None
-
-
 def forecast_demand(
     spark: SparkSession,
     data_dir: str,
@@ -224,11 +157,12 @@ def forecast_demand(
     if horizon < 1:
         raise ValueError("horizon must be at least 1")
     t = Tables(spark, data_dir)
-    models, _ = fit_models(t, base_date, settings)
-    if not models:
+    models = fit_stores(t, base_date, settings)
+    stores = models.names()
+    if not stores:
         return spark.createDataFrame([], FORECAST_SCHEMA)
     out = out_dir or job_dir(spark, "forecasts", data_key(data_dir))
-    return store_forecast(t, forecast_with(t, models, base_date, horizon), base_date, sorted(models), out)
+    return store_forecast(t, forecast_with(t, models, base_date, horizon), base_date, stores, out)
 
 
 def forecast_saved_models(
@@ -251,8 +185,7 @@ def forecast_saved_models(
         raise ValueError("horizon must be at least 1")
     t = Tables(spark, data_dir)
     if stores is None:
-        sold = daily_table(t).where(F.col("date") < F.lit(cutoff).cast("date"))
-        known = t.stores.join(sold, "store", "left_semi")
+        known = t.stores.join(daily_table(t).where(F.col("date") < _day(cutoff)), "store", "left_semi")
     else:
         known = t.stores.where(F.col("store").isin(stores))
     chosen = sorted(r["store"] for r in known.select("store").distinct().collect())
@@ -266,6 +199,32 @@ def forecast_saved_models(
     return store_forecast(t, forecast_with(t, models, base_date, horizon), base_date, chosen, out)
 
 
+# ---------------------------------------------------------------------------
+# Hold-out checks
+
+
+def evaluate(scored: DataFrame, baseline: DataFrame, groups: list[str]) -> DataFrame:
+    """Mean squared errors of predicted units and of the baseline against ``max(qty, 0)``."""
+    keys = [c for c in baseline.columns if c in ("store", "product", "base_date")]
+    joined = scored.join(baseline.select(*keys, "baseline_qty"), keys, "left")
+    sold, guess = F.greatest("qty", F.lit(0.0)), F.coalesce("baseline_qty", F.lit(0.0))
+    return joined.groupBy(*groups).agg(
+        F.count("*").alias("holdout_rows"),
+        F.avg((units(F.col("raw_prediction"), F.col("log_target")) - sold) ** 2).alias("model_mse"),
+        F.avg((guess - sold) ** 2).alias("baseline_mse"),
+    )
+
+
+def _split(rows: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
+    """Rows to learn from and rows to check on."""
+    return rows.where(F.col("date") < _day(cutoff)), rows.where(F.col("date") >= _day(cutoff))
+
+
+def _up_to_holdout(t: Tables, cutoff: str) -> DataFrame:
+    """Daily demand through the last day of the hold-out that starts at ``cutoff``."""
+    return daily_table(t).where(F.col("date") < F.date_add(_day(cutoff), HOLDOUT_DAYS))
+
+
 def holdout_check(
     spark: SparkSession,
     data_dir: str,
@@ -275,33 +234,13 @@ def holdout_check(
 ) -> DataFrame:
     """Model and baseline mean squared error on the four weeks after ``cutoff``, per store of a type."""
     t = Tables(spark, data_dir)
-    models, _ = fit_models(t, cutoff, settings, model_types=(model_type,))
-    schema = "store string, holdout_rows bigint, model_mse double, baseline_mse double"
-    if not models:
-        return spark.createDataFrame([], schema)
-    daily = daily_table(t)
-    start = F.lit(cutoff).cast("date")
-    hold = daily.where(
-        (F.col("date") >= start) & (F.col("date") < F.date_add(start, HOLDOUT_DAYS)) & F.col("store").isin(sorted(models))
-    )
-    rows = model_rows(feature_rows(t, hold, daily_weather(t.weather_payloads)))
-    scored = score_rows(rows, models, ["store", "date", "product", "qty"])
-    base = sales.trailing_baseline(daily, cutoff, BASELINE_DAYS)
-    return evaluate(scored, base, t.stores, ["store"])
-
-
-def evaluate(scored: DataFrame, baseline: DataFrame, stores: DataFrame, groups: list[str]) -> DataFrame:
-    """Mean squared errors of floored unit predictions and of the baseline against ``max(qty, 0)``."""
-    s = stores.select("store", "log_target")
-    j = scored.join(s, "store", "left").join(baseline.select("store", "product", "baseline_qty"), ["store", "product"], "left")
-    y = F.greatest(F.col("qty"), F.lit(0.0))
-    pred = F.greatest(units(F.col("raw_prediction"), F.col("log_target")), F.lit(0.0))
-    b = F.coalesce(F.col("baseline_qty"), F.lit(0.0))
-    return j.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("holdout_rows"),
-        F.avg((pred - y) ** 2).alias("model_mse"),
-        F.avg((b - y) ** 2).alias("baseline_mse"),
-    )
+    daily = _up_to_holdout(t, cutoff).join(t.stores.where(F.col("model_type") == model_type), "store", "left_semi")
+    rows = materialize(spark, inputs(t, daily, daily_weather(t.weather_payloads)), "holdout")
+    train, hold = _split(rows, cutoff)
+    names = input_names(rows)
+    models = fit_models(materialize(spark, targets(t, train), "training"), names, settings)
+    scored = score_rows(hold.withColumn("model", F.col("store")), names, models, [*KEY, "qty"])
+    return evaluate(scored, sales.trailing_baseline(daily_table(t), cutoff, BASELINE_DAYS), ["store"])
 
 
 def train_poisson_model(spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_CUTOFF) -> DataFrame:
@@ -314,14 +253,159 @@ def train_boosted_model(spark: SparkSession, data_dir: str, cutoff: str = HOLDOU
     return holdout_check(spark, data_dir, "boosted", cutoff)
 
 
+# Candidates for a store in the order that settles ties: name, loss, and whether log1p of units is learned.
+CANDIDATES = (("poisson", POISSON, False), ("boosted", SQUARED, False), ("boosted_log", SQUARED, True))
+
+
+def score_candidates(rows: DataFrame, cutoff: str, settings: ModelSettings = DEFAULT_SETTINGS, candidates=CANDIDATES) -> DataFrame:
+    """Raw output of several kinds of model for the rows from ``cutoff`` on, each fitted to its store's earlier rows.
+
+    ``rows`` are model inputs with ``qty``. All candidates of all stores are fitted together; ``candidate`` names them.
+    """
+    kinds = F.array(*[
+        F.struct(F.lit(name).alias("candidate"), F.lit(loss).alias("loss"), F.lit(log).alias("log_target")) for name, loss, log in candidates
+    ])
+    tried = rows.withColumn("kind", F.explode(kinds)).select(*rows.columns, "kind.*")
+    tried = tried.withColumn("model", F.concat("store", F.lit("/"), "candidate"))
+    train, hold = _split(tried, cutoff)
+    train = train.join(rows.where(F.col("date") >= _day(cutoff)).select("store").distinct(), "store", "left_semi")
+    names = input_names(rows)
+    models = fit_models(materialize(rows.sparkSession, with_target(train), "training"), names, settings)
+    return score_rows(hold, names, models, [*KEY, "candidate", "qty"])
+
+
+def choose_store_model(
+    spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_CUTOFF, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Errors of every candidate for every store on four weeks that no fit has seen, and the best one."""
+    t = Tables(spark, data_dir)
+    rows = materialize(spark, inputs(t, _up_to_holdout(t, cutoff), daily_weather(t.weather_payloads)), "holdout")
+    baseline = sales.trailing_baseline(daily_table(t), cutoff, BASELINE_DAYS)
+    found = evaluate(score_candidates(rows, cutoff, settings), baseline, ["store", "candidate"])
+    found = materialize(spark, found, "candidates")
+    order = F.array_position(F.array(*[F.lit(name) for name, *_ in CANDIDATES]), F.col("candidate"))
+    best = found.groupBy("store").agg(F.min_by("candidate", F.struct("model_mse", order.alias("order"))).alias("best"))
+    return found.join(best, "store").select(
+        "store", "candidate", "holdout_rows", "model_mse", "baseline_mse", (F.col("candidate") == F.col("best")).alias("chosen")
+    )
+
+
+def train_shared_model(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = HOLDOUT_CUTOFF,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Fit and save one model over all stores but the last, and check it on all of them.
+
+    The last store in code-point order is withheld and stands for a new one. Stores and products enter as
+    average sales, so the model also covers those that it has never seen.
+    """
+    t = Tables(spark, data_dir)
+    rows = inputs(t, _up_to_holdout(t, cutoff), daily_weather(t.weather_payloads))
+    rows = rows.withColumns({"model": F.lit("all stores"), "loss": F.lit(POISSON), "log_target": F.lit(False)})
+    rows = materialize(spark, with_target(rows), "shared")
+    withheld = rows.agg(F.max("store")).first()[0]
+    train, hold = _split(rows, cutoff)
+    names, seen = input_names(rows), F.col("store") != F.lit(withheld)
+    out = models_dir or job_dir(spark, "shared_model", data_key(data_dir), f"cutoff={cutoff.replace('-', '')}")
+    fitted = fit_models(train.where(seen), names, settings, SHARED_KEYS)
+    save_models(fitted, out)
+    learned_from = train.where(seen).select("store").distinct().withColumn("seen", F.lit(True))
+    scored = score_rows(hold, names, load_models(spark, out, fitted.names(), SHARED_KEYS), [*KEY, "qty"])
+    baseline = sales.trailing_baseline(daily_table(t), cutoff, BASELINE_DAYS).join(learned_from, "store", "left_semi")
+    return evaluate(scored, baseline, ["store"]).join(learned_from, "store", "left").select(
+        "store", F.coalesce("seen", F.lit(False)).alias("seen"), "holdout_rows", "model_mse", "baseline_mse"
+    )
+
+
+# Groups of inputs, each named by the start of its columns or by the columns themselves.
+HOLIDAYS = ("is_holiday", "is_holiday_window", "holiday_weight")
+
+
+def input_group(name: str) -> str | None:
+    """The group that a model input belongs to, if any."""
+    if name.startswith((PAST, RULE)):
+        return "past_sales" if name.startswith(PAST) else "store_rules"
+    if name in HOLIDAYS:
+        return "holidays"
+    if name in MEASURES:
+        return "weather"
+    return "promotions" if name.startswith(("event_", "evt_")) or name in PROMOTED else None
+
+
+PROMOTED = {*features.DEFAULT_GROUPS, *(r.column for r in features.DEFAULT_INTERACTIONS)}
+GROUPS = ("past_sales", "store_rules", "promotions", "holidays", "weather")
+
+
+def input_group_value(
+    spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_CUTOFF, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Hold-out errors of each store's model with all inputs, and again without each group of them.
+
+    Past sales and the stores' own promotion rules are among the inputs. All models are fitted together: a
+    model that does without a group gets its columns as nulls.
+    """
+    t = Tables(spark, data_dir)
+    rows = inputs(t, _up_to_holdout(t, cutoff), daily_weather(t.weather_payloads), daily_table(t))
+    rows = materialize(spark, rows, "holdout")
+    names = input_names(rows)
+    tried = rows.withColumn("left_out", F.explode(F.array(*map(F.lit, ("none", *GROUPS)))))
+    blanked = {c: F.when(F.col("left_out") != group, F.col(c)) for c in names if (group := input_group(c))}
+    train, hold = _split(tried, cutoff)
+    train = targets(t, train.join(hold.select("store").distinct(), "store", "left_semi"))
+    name = F.concat("store", F.lit("/"), "left_out")
+    models = fit_models(materialize(spark, train.withColumns({**blanked, "model": name}), "training"), names, settings)
+    scored = score_rows(hold.withColumns({**blanked, "model": name}), names, models, [*KEY, "left_out", "qty"])
+    baseline = sales.trailing_baseline(daily_table(t), cutoff, BASELINE_DAYS)
+    found = materialize(spark, evaluate(scored, baseline, ["store", "left_out"]), "group_errors")
+    full = found.where("left_out = 'none'").select("store", F.col("model_mse").alias("full_mse"))
+    return found.join(full, "store").withColumn("mse_change", F.col("model_mse") - F.col("full_mse")).drop("full_mse")
+
+
+TRIAL_CUTOFF = "2025-12-04"
+TRIAL_HOLIDAY_WINDOW = 3
+
+
+def check_trial_stores(
+    spark: SparkSession, data_dir: str, cutoff: str = TRIAL_CUTOFF, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Both kinds of model on the demand of the trial stores, against the trailing baseline.
+
+    Products that start after ``cutoff`` are scored and counted, but not part of the errors.
+    """
+    t = Tables(spark, data_dir)
+    daily = t.trial_demand.select(
+        F.col("trial_store").alias("store"), F.col("sale_date").alias("date"), F.col("product_name").alias("product"),
+        F.col("qty").cast("double").alias("qty"), F.col("promo_on").cast("int").alias("event_any"), *MEASURES,
+    )
+    days = store_dates(daily)
+    stores = days.select("store").distinct().withColumn("holiday_window", F.lit(TRIAL_HOLIDAY_WINDOW))
+    holidays = calendar.holiday_features(calendar.nearest_holiday(days, key_bounds(daily), stores, t.holidays))
+    rows = daily.join(holidays, ["store", "date"], "left").select("*", *calendar_columns(F.col("date")))
+    rows = materialize(spark, rows, "trial")
+    scored = materialize(spark, score_candidates(rows, cutoff, settings, CANDIDATES[:2]), "trial_scores")
+    counted = scored.groupBy("store", "candidate").agg(F.count("*").alias("all_rows"))
+    known = scored.join(_split(daily, cutoff)[0].select("store", "product").distinct(), ["store", "product"], "left_semi")
+    found = evaluate(known, sales.trailing_baseline(daily, cutoff, BASELINE_DAYS), ["store", "candidate"])
+    return found.join(counted, ["store", "candidate"]).select(
+        "store", F.col("candidate").alias("model_type"), F.col("all_rows").alias("holdout_rows"), "model_mse", "baseline_mse"
+    )
+
+
+# ---------------------------------------------------------------------------
+# Rolling-origin back-test
+
+
 def mondays(first: str, last: str) -> list[str]:
     """Every Monday from ``first`` through ``last`` (both given as Mondays or any day)."""
-    d = _d(first)
-    d += timedelta(days=(7 - d.weekday()) % 7)
+    day = date.fromisoformat(first)
+    day += timedelta(days=(7 - day.weekday()) % 7)
     out = []
-    while d <= _d(last):
-        out.append(d.isoformat())
-        d += timedelta(days=7)
+    while day <= date.fromisoformat(last):
+        out.append(day.isoformat())
+        day += timedelta(days=7)
     return out
 
 
@@ -332,106 +416,28 @@ def backtest_forecast(
     last_base: str = "2025-12-22",
     horizon: int = HORIZON,
     settings: ModelSettings = DEFAULT_SETTINGS,
-    base_parallelism: int = 8,
 ) -> DataFrame:
-    """Rolling-origin back-test: refit per weekly base date on earlier days only, score 7 days.
+    """Rolling-origin back-test: refit per weekly base date on earlier days only, score the days of the horizon.
 
-    For base ``b`` the models see demand before ``b`` and weather payloads
-    fetched before ``b`` only. Base dates are independent and run
-    concurrently; each one's scored rows are written to the job folder as
-    it finishes, and the summary is computed from that table, so the lineage
-    of one base never grows into the next.
+    All features but the weather are built once. Each base date then takes the earlier rows, with the
+    weather as it was known when that day began, and the models of all stores and base dates are fitted together.
     """
     t = Tables(spark, data_dir)
     daily = daily_table(t)
-    out_dir = job_dir(spark, "backtest", data_key(data_dir))
-
-    def one_base(b: str) -> str | None:
-        fc = forecast_frame(t, b, horizon, settings, as_of=b)
-        if fc is None:
-            return None
-        base = sales.trailing_baseline(daily, b, BASELINE_DAYS)
-        rows = (
-            fc.join(daily.select("store", "date", "product", "qty"), ["store", "date", "product"])
-            .join(base.select("store", "product", "baseline_qty"), ["store", "product"], "left")
-            .select(
-                "store",
-                F.greatest(F.col("qty"), F.lit(0.0)).alias("y"),
-                "predicted_qty",
-                F.coalesce(F.col("baseline_qty"), F.lit(0.0)).alias("baseline_qty"),
-            )
-        )
-        path = os.path.join(out_dir, f"base_date={b}")
-        rows.write.mode("overwrite").parquet(path)
-        return path
-
-    with ThreadPoolExecutor(max_workers=max(1, base_parallelism)) as pool:
-        written = [p for p in pool.map(one_base, mondays(first_base, last_base)) if p is not None]
-    schema = "store string, base_date date, rows bigint, model_mse double, baseline_mse double"
-    if not written:
-        return spark.createDataFrame([], schema)
-    scored = spark.read.option("basePath", out_dir).parquet(*written)
-    return scored.groupBy("store", F.col("base_date").cast("date").alias("base_date")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg((F.col("predicted_qty") - F.col("y")) ** 2).alias("model_mse"),
-        F.avg((F.col("baseline_qty") - F.col("y")) ** 2).alias("baseline_mse"),
-    )
-
-
-MODEL_TYPES = ("poisson", "boosted")
-
-
-def compare_model_types(
-    t: Tables,
-    daily: DataFrame,
-    weather_rows: DataFrame,
-    holdout_start: str,
-    holdout_days: int = HOLDOUT_DAYS,
-    settings: ModelSettings = DEFAULT_SETTINGS,
-) -> DataFrame:
-    """Fit both model types for every store of a daily demand table and score a hold-out.
-
-    ``daily`` holds ``(store, date, product, qty)`` and ``weather_rows`` one
-    weather row per store and date. Days before ``holdout_start`` train; the
-    next ``holdout_days`` days are held out. Each store gets one model of each
-    type, with that type's feature list and training rules (Poisson fits skip
-    rows without weather). One row per store and model type with hold-out
-    rows: mean squared errors of the floored unit predictions and of the
-    trailing baseline before the hold-out.
-    """
-    rows = model_rows(feature_rows(t, daily, weather_rows)).join(
-        t.stores.select("store", "log_target"), "store"
-    )
-    start = F.lit(holdout_start).cast("date")
-    clipped = F.greatest(F.col("qty"), F.lit(0.0))
-    train = materialize(t.spark, rows.where(F.col("date") < start).withColumn(
-        "target", F.when(F.col("log_target"), F.log1p(clipped)).otherwise(clipped)
-    ), "planted_training", ["store"])
-    hold = rows.where((F.col("date") >= start) & (F.col("date") < F.date_add(start, holdout_days)))
-    stores = sorted(r["store"] for r in train.select("store").distinct().collect())
-    log_flags = {r["store"]: bool(r["log_target"]) for r in t.stores.select("store", "log_target").collect()}
-    base = sales.trailing_baseline(daily, holdout_start, BASELINE_DAYS)
-    weather_ok = F.col("temp_max").isNotNull() & F.col("precip").isNotNull()
-
-    def one_type(mt: str) -> DataFrame:
-        lists = _feature_lists_for_type(t, mt)
-        typed_train = train.where(weather_ok) if mt == "poisson" else train
-        info = [{"store": s, "model_type": mt, "log_target": log_flags[s]} for s in stores]
-        models = fit_stores(typed_train, info, lists, settings)
-        scored = score_rows(hold, models, ["store", "date", "product", "qty"])
-        return evaluate(scored, base, t.stores, ["store"]).withColumn("model_type", F.lit(mt))
-
-    with ThreadPoolExecutor(max_workers=len(MODEL_TYPES)) as pool:
-        parts = list(pool.map(one_type, MODEL_TYPES))
-    out = parts[0].unionByName(parts[1])
-    return out.select("store", "model_type", "holdout_rows", "model_mse", "baseline_mse")
-
-
-def _feature_lists_for_type(t: Tables, model_type: str) -> dict[str, list[str]]:
-    """Feature lists of every store as if the store used ``model_type``."""
-    stores = t.stores.withColumn("model_type", F.lit(model_type))
-    fl = features.feature_lists(stores, t.promotions).collect()
-    out: dict[str, list[tuple[int, str]]] = {}
-    for r in fl:
-        out.setdefault(r["store"], []).append((r["position"], r["feature"]))
-    return {s: [f for _, f in sorted(v)] for s, v in out.items()}
+    dates = mondays(first_base, last_base)
+    if not dates:
+        return spark.createDataFrame([], "store string, base_date date, rows bigint, model_mse double, baseline_mse double")
+    known = weather.weather_as_known(weather.flatten_weather(t.weather_payloads))
+    none = known.where("false").select("store", "date", *MEASURES)
+    rows = materialize(spark, inputs(t, daily, none).drop(*MEASURES), "history")
+    base = F.explode(F.array(*map(_day, dates)))
+    rows = rows.withColumn("base_date", base).where(F.col("date") < F.date_add("base_date", horizon))
+    rows = weather.attach_as_known(rows, known, F.col("base_date").cast("timestamp_ntz"))
+    names = input_names(rows)
+    name = F.concat("store", F.lit("/"), F.col("base_date").cast("string"))
+    train = targets(t, rows.where(F.col("date") < F.col("base_date"))).withColumn("model", name)
+    models = fit_models(materialize(spark, train, "training"), names, settings)
+    hold = rows.where(F.col("date") >= F.col("base_date")).withColumn("model", name)
+    scored = score_rows(hold, names, models, [*KEY, "base_date", "qty"])
+    found = evaluate(scored, sales.trailing_baselines(daily, dates, BASELINE_DAYS), ["store", "base_date"])
+    return found.withColumnRenamed("holdout_rows", "rows")

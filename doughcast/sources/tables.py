@@ -20,6 +20,7 @@ TABLES = (
     "weather_payloads",
     "pos_files",
     "interaction_rules",
+    "trial_demand",
 )
 
 
@@ -52,10 +53,10 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
 
-    def of_store(self, store: str) -> "Tables":
-        """The same tables with the rows of one store alone; tables without store codes stay whole."""
+    def of_stores(self, stores: list[str]) -> "Tables":
+        """The same tables with the rows of some stores alone; tables without store codes stay whole."""
         own = Tables(self.spark, self.data_dir)
-        one = lambda df: df.where(df["store"] == store)
-        own._cache = {name: one(getattr(self, name)) for name in ("pos_lines", "stores", "promotions", "weather_payloads")}
-        own.derived = {name: one(df) for name, df in self.derived.items()}
+        some = lambda df: df.where(df["store"].isin(stores))
+        own._cache = {name: some(getattr(self, name)) for name in ("pos_lines", "stores", "promotions", "weather_payloads")}
+        own.derived = {name: some(df) for name, df in self.derived.items()}
         return own

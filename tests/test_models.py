@@ -1,112 +1,206 @@
-"""Model fitting, persistence and scoring on the smallest tables and on rows the tests build."""
+"""Boosting against plain numpy, and fitting, saving and scoring of models on the smallest tables."""
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 import os
-import tempfile
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from doughcast.modeling.design import Design, design_matrix
-from doughcast.modeling.poisson_boost import fit_poisson_boost
-from doughcast.modeling.store_models import ModelSettings, StoreModel, fit_stores, load_models, save_models, score_rows
+from doughcast.modeling import boosting
+from doughcast.modeling.boosting import POISSON, SQUARED, Learner
+from doughcast.modeling.store_models import ModelSettings, fit_models, load_models, save_models, score_rows, units
+from doughcast.operators import features
 from doughcast.plans import model_jobs
+from doughcast.plans.feature_jobs import daily_weather
+from doughcast.plans.model_inputs import input_names, inputs, with_past_sales, with_store_rules
 from doughcast.sources.tables import Tables
 
-FAST = ModelSettings(boosted_iterations=5, poisson_iterations=5, parallelism=2)
+FAST = ModelSettings(Learner(SQUARED, trees=3, depth=4), Learner(POISSON, trees=3, depth=4, leaf_l2=0.0))
+CUTOFF = "2025-10-03"
 
 
 @pytest.fixture(scope="module")
-def fitted(spark):
-    t = Tables(spark, os.path.join(data_root(), "sf0.001"))
-    models, rows = model_jobs.fit_models(t, "2025-10-03", FAST)
-    return t, models, rows
-
-
-def test_models_reload_and_score_identically(spark, fitted):
-    t, models, rows = fitted
-    out = tempfile.mkdtemp(prefix="doughcast-models-")
-    save_models(models, out)
-    loaded = load_models(spark, out, sorted(models))
-    keep = ["store", "date", "product"]
-    a = {(r["store"], r["date"], r["product"]): r["raw_prediction"] for r in score_rows(rows, models, keep).collect()}
-    b = {(r["store"], r["date"], r["product"]): r["raw_prediction"] for r in score_rows(rows, loaded, keep).collect()}
-    assert a.keys() == b.keys() and all(math.isclose(a[k], b[k], rel_tol=1e-12, abs_tol=1e-12) for k in a)
-    with pytest.raises(FileNotFoundError):
-        load_models(spark, out, ["NO_SUCH_STORE"])
-
-
-def test_training_error_below_target_spread(spark, fitted):
-    t, models, rows = fitted
-    scored = score_rows(rows, models, ["store", "target"])
-    stats = scored.groupBy("store").agg(
-        F.sqrt(F.avg((F.col("raw_prediction") - F.col("target")) ** 2)).alias("rmse"),
-        F.stddev_pop("target").alias("sd"),
-    ).collect()
-    assert stats and all(r["rmse"] < r["sd"] for r in stats)
-
-
-def test_grid_scores_are_finite_for_unseen_products_and_missing_weather(spark, fitted):
-    t, models, _ = fitted
-    store = sorted(models)[0]
-    grid = spark.createDataFrame(
-        [(store, dt.date(2025, 10, 3), "never sold before"), (store, dt.date(2030, 1, 7), "never sold before")],
-        "store string, date date, product string",
-    )
-    rows = model_jobs.grid_model_rows(t, grid)
+def small():
+    return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, small):
+    rows = model_jobs.training_frame(Tables(spark, small), CUTOFF)
+    return rows, input_names(rows), fit_models(rows, input_names(rows), FAST)
+
+
+def scores(rows, names, models) -> dict:
+    found = score_rows(rows, names, models, ["date", "product"]).collect()
+    return {(r["model"], r["date"], r["product"]): r["raw_prediction"] for r in found}
+
+
+def plain_tree(x: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, learner: Learner, depth: int) -> np.ndarray:
+    """What one tree adds to each row, by trying every split of every feature."""
+    value = lambda rows: -gradient[rows].sum() / (curvature[rows].sum() + learner.leaf_l2)
+    gain = lambda rows: gradient[rows].sum() ** 2 / (curvature[rows].sum() + learner.leaf_l2)
+    out = np.zeros(len(x))
+
+    def grow(rows: np.ndarray, level: int) -> None:
+        best, chosen = 1e-9, None
+        for f in range(x.shape[1]) if level < depth else ():
+            for limit in np.unique(x[rows, f])[:-1]:
+                left, right = rows[x[rows, f] <= limit], rows[x[rows, f] > limit]
+                more = gain(left) + gain(right) - gain(rows)
+                if min(len(left), len(right)) >= learner.leaf_rows and more > best + 1e-9:
+                    best, chosen = more, (left, right)
+        if chosen:
+            for part in chosen:
+                grow(part, level + 1)
+        elif level:
+            out[rows] = value(rows)
+
+    grow(np.arange(len(x)), 0)
+    return out
+
+
+@pytest.mark.parametrize("loss", [SQUARED, POISSON])
+def test_trees_are_those_of_an_exhaustive_search(spark, loss):
+    draw = np.random.default_rng(5)
+    x = draw.integers(0, 6, (900, 3)).astype(float)
+    y = draw.poisson(1 + x[:, 0] * (x[:, 1] > 2)).astype(float)
+    start = float(np.log(y.mean())) if loss == POISSON else float(y.mean())
+    rows = [(("a", "b")[i % 3 == 0], *map(float, x[i]), float(y[i])) for i in range(900)]
+    df = spark.createDataFrame(rows, "model string, f0 double, f1 double, f2 double, target double").repartition(5)
+    names = ["f0", "f1", "f2"]
+    df = df.withColumns({"codes": F.array(*[boosting.binned(F.col(c)) for c in names]), "start": F.lit(start)})
+    learner = Learner(loss, trees=2, depth=3, first_rate=1.0, rate=0.5)
+    trees, about = boosting.fit(df, names, {"a": learner, "b": learner})
+    found = boosting.score(df, names, trees).toPandas()
+    for model in "ab":
+        mine = found[found["model"] == model]
+        cells, target, predicted = mine[names].to_numpy(), mine["target"].to_numpy(), np.full(len(mine), start)
+        for rate in (1.0, 0.5):
+            mean = np.exp(predicted) if loss == POISSON else predicted
+            curvature = mean if loss == POISSON else np.ones(len(mean))
+            predicted = predicted + rate * plain_tree(cells, mean - target, curvature, learner, 3)
+        assert np.allclose(mine["predicted"], predicted, atol=0.01)
+        error = np.sqrt(np.mean((boosting.units(predicted, learner) - target) ** 2))
+        assert about.where(F.col("model") == model).first()["rmse"] == pytest.approx(error, abs=0.01)
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_number_of_models(spark):
+    def jobs(models: int) -> int:
+        group = f"fit-{models}"
+        spark.sparkContext.setJobGroup(group, group)
+        df = spark.range(models * 60).select(
+            (F.col("id") % models).cast("string").alias("model"), F.array(boosting.binned(F.col("id") % 7)).alias("codes"),
+            (F.col("id") % 7).cast("double").alias("target"), F.lit(3.0).alias("start"),
+        )
+        boosting.fit(df, ["f"], {str(i): Learner(trees=2, depth=2) for i in range(models)})
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    few, many = jobs(2), jobs(40)
+    spark.sparkContext.setJobGroup("rest", "rest")
+    assert few == many
+
+
+def test_models_reload_and_score_identically(spark, fitted, tmp_path):
+    rows, names, models = fitted
+    save_models(models, str(tmp_path))
+    assert scores(rows, names, load_models(spark, str(tmp_path), models.names())) == scores(rows, names, models)
+    with pytest.raises(FileNotFoundError, match="NO_SUCH_STORE"):
+        load_models(spark, str(tmp_path), ["NO_SUCH_STORE"])
+
+
+def test_saving_one_store_keeps_the_others(spark, fitted, tmp_path):
+    _, _, models = fitted
+    save_models(models, str(tmp_path))
+    save_models(models.only(models.names()[:1]), str(tmp_path))
+    assert load_models(spark, str(tmp_path), models.names()).names() == models.names()
+
+
+def test_training_error_below_target_spread(fitted):
+    rows, _, models = fitted
+    spread = {r["store"]: r["sd"] for r in rows.groupBy("store").agg(F.stddev_pop("qty").alias("sd")).collect()}
+    about = models.about.collect()
+    assert about and all(r["rmse"] < spread[r["model"]] for r in about)
+
+
+def test_unseen_products_and_missing_weather_get_finite_scores(spark, small, fitted):
+    _, names, models = fitted
+    store = models.names()[0]
+    days = [(store, dt.date(2025, 10, 3), "never sold before"), (store, dt.date(2030, 1, 7), "never sold before")]
+    t = Tables(spark, small)
+    rows = inputs(t, spark.createDataFrame(days, "store string, date date, product string"), daily_weather(t.weather_payloads))
     assert rows.where(F.col("temp_max").isNull()).count() >= 1
-    out = score_rows(rows, {store: models[store]}, ["store", "date", "product"]).collect()
-    assert len(out) == 2 and all(np.isfinite(r["raw_prediction"]) for r in out)
-
-
-def test_one_store_never_changes_another(spark, fitted):
-    t, models, rows = fitted
-    stores = sorted(models)
-    if len(stores) < 2:
-        pytest.skip("needs two stores")
-    a, b = stores[:2]
-    info = [{"store": a, "model_type": models[a].model_type, "log_target": models[a].log_target}]
-    lists = model_jobs._feature_lists(t)
-    alone = fit_stores(rows.where(F.col("store") == a), info, lists, FAST)
-    keep = ["store", "date", "product"]
-    x = {(r["date"], r["product"]): r["raw_prediction"] for r in score_rows(rows, {a: models[a]}, keep).collect()}
-    y = {(r["date"], r["product"]): r["raw_prediction"] for r in score_rows(rows, alone, keep).collect()}
-    assert x.keys() == y.keys() and all(math.isclose(x[k], y[k], rel_tol=1e-9) for k in x)
-
-
-def test_poisson_boosting_recovers_planted_rates(spark):
-    rng = np.random.default_rng(7)
-    rows = []
-    for i in range(3000):
-        g = i % 3
-        rows.append((float(g), float(rng.poisson([1.0, 4.0, 12.0][g]))))
-    df = spark.createDataFrame(rows, "g double, y double")
-    design = Design("S", ["g"], [], [], {})
-    x = design_matrix(df.withColumn("product", F.lit("p")).withColumn("day", F.lit("Monday"))
-                      .withColumn("temp_max", F.lit(1.0)).withColumn("precip", F.lit(1.0))
-                      .withColumn("grp", F.col("g")), design, ["grp", "y"])
-    model = fit_poisson_boost(x, "y", iterations=8, learning_rate=0.5, max_depth=2, min_leaf_rows=20)
-    scored = model.transform(x).groupBy("grp").agg(F.avg("prediction").alias("prediction"))
-    pred = {r["grp"]: r["prediction"] for r in scored.collect()}
-    for g, rate in [(0.0, 1.0), (1.0, 4.0), (2.0, 12.0)]:
-        assert abs(pred[g] - rate) / rate < 0.1
-
-
-def test_all_zero_target_predicts_zero(spark):
-    df = spark.createDataFrame([(float(i % 2), 0.0) for i in range(100)], "g double, y double")
-    design = Design("S", ["g"], [], [], {})
-    x = design_matrix(df.withColumn("product", F.lit("p")).withColumn("day", F.lit("Monday"))
-                      .withColumn("temp_max", F.lit(1.0)).withColumn("precip", F.lit(1.0)), design, ["y"])
-    model = fit_poisson_boost(x, "y", iterations=3)
-    assert max(r["prediction"] for r in model.transform(x).collect()) < 1e-6
-
-
-def test_store_model_roundtrip_metadata(spark, fitted):
-    _, models, _ = fitted
-    m = next(iter(models.values()))
-    assert isinstance(m, StoreModel) and m.design.product_vocab == sorted(m.design.product_vocab)
+    found = scores(rows.withColumn("model", F.col("store")), names, models)
+    assert len(found) == 2 and all(np.isfinite(list(found.values())))
+
+
+def test_one_store_never_changes_another(fitted):
+    rows, names, models = fitted
+    store = models.names()[0]
+    own = rows.where(F.col("store") == store)
+    assert len(models.names()) > 1
+    assert scores(own, names, fit_models(own, names, FAST)) == scores(own, names, models)
+
+
+def test_log_models_keep_the_level_of_their_training_rows(spark):
+    rows = [("a", "p", i % 7, SQUARED, True, float(np.log1p(i % 3 * 10)), float(i % 2)) for i in range(600)]
+    df = spark.createDataFrame(rows, "model string, product string, day_of_week int, loss string, log_target boolean, target double, f double")
+    scored = score_rows(df.withColumns({"date": F.lit(None), "sold": F.expm1("target")}), ["f"], fit_models(df, ["f"], FAST), ["sold"])
+    means = scored.agg(F.avg("sold"), F.avg(units(F.col("raw_prediction"), F.col("log_target")))).first()
+    assert means[0] == pytest.approx(means[1], rel=0.01)
+
+
+def test_all_zero_targets_predict_nearly_nothing(spark):
+    df = spark.range(100).select(
+        F.lit("a").alias("model"), F.lit("p").alias("product"), F.lit(1).alias("day_of_week"), F.lit(POISSON).alias("loss"),
+        F.lit(False).alias("log_target"), F.lit(0.0).alias("target"), (F.col("id") % 2).alias("f"),
+    )
+    assert score_rows(df, ["f"], fit_models(df, ["f"], FAST), []).agg(F.max("raw_prediction")).first()[0] <= 0.011
+
+
+def test_past_sales_and_store_rules_are_model_inputs(spark, small):
+    t = Tables(spark, small)
+    daily = model_jobs.daily_table(t)
+    keys = daily.where("date between '2025-06-01' and '2025-08-31'").select("store", "date", "product", "qty")
+    past = with_past_sales(keys, daily)
+    row = past.where("past_last_week > 0").first()
+    before = daily.where(
+        (F.col("store") == row["store"]) & (F.col("product") == row["product"]) & (F.col("date") == F.lit(row["date"] - dt.timedelta(7)))
+    ).first()
+    assert past.count() == keys.count() and row["past_last_week"] == before["qty"]
+    rules = with_store_rules(t, keys)
+    columns = [c for c in rules.columns if c.startswith("rule_")]
+    assert columns and rules.count() == keys.count()
+    assert rules.where(" or ".join(f"{c} != 0" for c in columns)).count() > 0
+    assert set(columns) <= set(input_names(rules))
+
+
+def test_candidates_shared_model_and_input_groups(spark, small, tmp_path):
+    chosen = model_jobs.choose_store_model(spark, small, settings=FAST).collect()
+    by_store: dict = {}
+    for r in chosen:
+        by_store.setdefault(r["store"], []).append(r)
+    for rows in by_store.values():
+        assert {r["candidate"] for r in rows} == {"poisson", "boosted", "boosted_log"}
+        assert [r["model_mse"] for r in rows if r["chosen"]] == [min(r["model_mse"] for r in rows)]
+    shared = {r["store"]: r for r in model_jobs.train_shared_model(spark, small, settings=FAST, models_dir=str(tmp_path)).collect()}
+    assert [r["seen"] for _, r in sorted(shared.items())] == [True] * (len(shared) - 1) + [False]
+    assert all(np.isfinite(r["model_mse"]) for r in shared.values())
+    groups = model_jobs.input_group_value(spark, small, settings=FAST).collect()
+    assert len(groups) == 6 * len({r["store"] for r in groups})
+    assert all(r["mse_change"] == 0 for r in groups if r["left_out"] == "none")
+
+
+def test_every_input_belongs_to_its_group(fitted):
+    _, names, _ = fitted
+    rest = {n for n in names if model_jobs.input_group(n) is None}
+    assert rest <= {"month", *features.TAG_COLUMNS}
+
+
+def test_trial_stores_beat_the_baseline(spark, small):
+    found = model_jobs.check_trial_stores(spark, small).collect()
+    assert len(found) == 2 * Tables(spark, small).trial_demand.select("trial_store").distinct().count()
+    assert all(r["model_mse"] < r["baseline_mse"] and r["holdout_rows"] == 9 * 28 for r in found)
