@@ -92,20 +92,16 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed distance to the nearest candidate holiday per store and sales date."""
     t = Tables(spark, data_dir)
-    c = clean(spark, data_dir)
-    near = calendar.nearest_holiday(
-        store_dates(sales.daily_demand(c)), sales.history_bounds(c), t.stores, t.holidays
-    )
+    daily = daily_table(t)
+    near = calendar.nearest_holiday(store_dates(daily), key_bounds(daily), t.stores, t.holidays)
     return near.select("store", "date", "days_to_nearest_holiday", "nearest_holiday")
 
 
 def holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holiday flags and proximity weight per store and sales date."""
     t = Tables(spark, data_dir)
-    c = clean(spark, data_dir)
-    near = calendar.nearest_holiday(
-        store_dates(sales.daily_demand(c)), sales.history_bounds(c), t.stores, t.holidays
-    )
+    daily = daily_table(t)
+    near = calendar.nearest_holiday(store_dates(daily), key_bounds(daily), t.stores, t.holidays)
     return calendar.holiday_features(near)
 
 
@@ -150,7 +146,7 @@ def promotion_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promotion-by-product interaction features per daily demand key."""
-    d = daily_demand(spark, data_dir)
+    d = daily_table(Tables(spark, data_dir))
     act = promotions.attach_promotions(store_dates(d), expand_promotions(spark, data_dir))
     tags = products.product_tags(d.select("product"))
     return products.promotion_interactions(d, act, tags)
@@ -158,7 +154,7 @@ def promotion_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finalize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer promotion columns, product and weekday text per daily demand key."""
-    d = daily_demand(spark, data_dir)
+    d = daily_table(Tables(spark, data_dir))
     act = promotions.attach_promotions(store_dates(d), expand_promotions(spark, data_dir))
     inter = products.promotion_interactions(d, act, products.product_tags(d.select("product")))
     cal = calendar.calendar_features(store_dates(d))
