@@ -26,13 +26,15 @@ WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 # The same with marks apart, for texts without the few pieces that join them to something else.
 MARKS = ".,;:!?|*$%&#"
 PLAIN_WORDS = re.compile(f"{SPACE}*[^{SPACE}\n{MARKS}]+|{SPACE}*[{MARKS}]+|{SPACE}+|\n")
-# Characters of new words that are indexed at once, and words whose ids a worker keeps.
+# Characters of new words that are indexed at once.
 INDEXED_CHARS = 200_000
-KEPT_WORDS = 400_000
+# Words whose ids a worker keeps before it drops those not met since the last time it did so.
+KEPT_WORDS = 250_000
 # Characters of text that are split into words at once.
 SPLIT_CHARS = 4_000_000
-KEPT_PAIRS = 250_000
-UNKNOWN = -1
+# Slots of the table that remembers which pieces can follow each other; a pair takes the place of the one before it.
+PAIR_BITS = 21
+UNKNOWN, UNREACHED = -1, -2
 
 
 class PieceCodec:
@@ -61,7 +63,8 @@ class PieceCodec:
         self.ids = np.array([self.rank[name][1] for name in sorted(self.rank)])
         self.letters = np.array([ord(name) for name in self.rank if len(name) == 1], dtype="<u4")
         self.known: dict[str, bytes] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}  # answers of follows
+        self.older: dict[str, bytes] = {}
+        self.pairs = np.full(1 << PAIR_BITS, -1, dtype=np.int64)  # pairs that were asked for, twice their number, plus 1 if they fit
 
     def _merged(self, text: str) -> list[str]:
         """Merge the best-ranked neighbours, leftmost first, until no two join to a piece."""
@@ -74,17 +77,26 @@ class PieceCodec:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def follows(self, last: int, piece: int) -> bool:
+    def _fits(self, last: int, piece: int) -> bool:
         """Whether a text that ends in ``last`` can go on with ``piece``, both staying whole."""
         before = [] if last == UNKNOWN else [self.names[last]]
-        fits = self._merged("".join([*before, self.names[piece]])) == [*before, self.names[piece]]
-        if len(self.pairs) >= KEPT_PAIRS:
-            self.pairs.clear()
-        self.pairs[last, piece] = fits
-        return fits
-
-    def _edges(self, text: str) -> tuple[list[int], list[int], list[int]]:
-        """Occurrences of all pieces, and of characters that no piece has, as (start, end, id) by end."""
+        return self._merged("".join([*before, self.names[piece]])) == [*before, self.names[piece]]
+
+    def follows(self, last: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """For each pair, whether a text that ends in ``last`` can go on with ``piece``."""
+        pair = (last.astype(np.int64) + 1) * len(self.octets) + piece
+        slot = (pair * 0x9E3779B97F4A7C1 >> 20) & ((1 << PAIR_BITS) - 1)
+        found = self.pairs[slot]
+        new = found >> 1 != pair
+        if new.any():
+            asked, each = np.unique(pair[new], return_inverse=True)
+            answers = [self._fits(pair // len(self.octets) - 1, pair % len(self.octets)) for pair in asked.tolist()]
+            found[new] = (2 * asked + np.array(answers))[each]
+            self.pairs[slot[new]] = found[new]
+        return (found & 1).astype(bool)
+
+    def _edges(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Occurrences of all pieces, and of characters that no piece has, as (start, end, id)."""
         codes = np.frombuffer(text.encode("utf-32-le") + bytes(4 * self.width), dtype="<u4")
         suffixes = np.lib.stride_tricks.sliding_window_view(codes, self.width)[: len(text)]
         suffixes = np.ascontiguousarray(suffixes).view(f"<U{self.width}")[:, 0]
@@ -97,27 +109,30 @@ class PieceCodec:
         ends = starts + np.repeat(np.char.str_len(self.sought), many)
         alone = np.flatnonzero(~np.isin(codes[: len(text)], self.letters))
         starts, ends = np.concatenate([starts, alone]), np.concatenate([ends, alone + 1])
-        ids = np.concatenate([ids, np.full(len(alone), UNKNOWN)])
-        by_end = np.lexsort((starts, ends))
-        return starts[by_end].tolist(), ends[by_end].tolist(), ids[by_end].tolist()
+        return starts, ends, np.concatenate([ids, np.full(len(alone), UNKNOWN)])
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words together."""
+        """Encode new words together: all their edges that end after the same number of characters at once."""
         text = "\0".join(words) + "\0"
-        bounds = np.cumsum([0, *(len(w) + 1 for w in words)]).tolist()
-        last: list[int | None] = [None] * (len(text) + 1)  # the last piece of the encoding up to here
-        back = [0] * (len(text) + 1)
-        for start in bounds:
-            last[start] = UNKNOWN
-        follows, pairs = self.follows, self.pairs
-        for start, end, piece in zip(*self._edges(text)):
-            before = last[start]
-            if before is None or last[end] is not None:
-                continue
-            fits = piece == UNKNOWN or pairs.get((before, piece))
-            if fits or fits is None and follows(before, piece):
-                last[end], back[end] = piece, start
-        for word, start in zip(words, bounds):
+        bounds = np.cumsum([0, *(len(w) + 1 for w in words)])
+        last = np.full(len(text) + 1, UNREACHED)  # the last piece of the encoding up to here
+        back = np.zeros(len(text) + 1, dtype=np.int64)
+        last[bounds] = UNKNOWN
+        starts, ends, pieces = self._edges(text)
+        depth = ends - np.repeat(bounds[:-1], np.diff(bounds))[ends - 1]
+        order = np.lexsort((starts, ends, depth))
+        starts, ends, pieces = starts[order], ends[order], pieces[order]
+        steps = np.flatnonzero(np.diff(depth[order], prepend=0, append=0))
+        for a, b in zip(steps, steps[1:]):
+            before, piece = last[starts[a:b]], pieces[a:b]
+            fits = before != UNREACHED
+            asked = np.flatnonzero(fits & (piece != UNKNOWN))
+            fits[asked] = self.follows(before[asked], piece[asked])
+            chosen = a + np.flatnonzero(fits)
+            reached, first = np.unique(ends[chosen], return_index=True)
+            last[reached], back[reached] = pieces[chosen[first]], starts[chosen[first]]
+        last, back = last.tolist(), back.tolist()
+        for word, start in zip(words, bounds.tolist()):
             at, ids = start + len(word), []
             while at > start:
                 if last[at] == UNKNOWN:
@@ -143,9 +158,12 @@ class PieceCodec:
         split = [(WORDS if self.mixed.search(text) else PLAIN_WORDS).findall(text) for text in whole]
         del whole
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         some, size = [], 0
         for word in sorted(set().union(*split).difference(self.known)):
+            if word in self.older:
+                self.known[word] = self.older[word]
+                continue
             some.append(word)
             size += len(word)
             if size >= INDEXED_CHARS:
