@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doughcast.llm import quality, toxicity
 from doughcast.llm.columns import fold
 from doughcast.llm.language import identify_language, learn_languages
 from doughcast.llm.line_dedup import drop_boilerplate
@@ -22,11 +23,11 @@ from doughcast.llm.mixing import mix_sources
 from doughcast.llm.neighbours import nearest_neighbours
 from doughcast.llm.packing import pack_documents
 from doughcast.llm.pieces import codec
-from doughcast.llm.quality import judge_quality, learn_quality
+from doughcast.llm.quality import judge_quality, learn_quality, term_shares
 from doughcast.llm.secret_scan import PATTERNS, find_secrets, written
 from doughcast.llm.simhash import near_copies
 from doughcast.llm.token_files import default_tokenizer, read_token_files, write_token_files
-from doughcast.llm.toxicity import learn_toxicity, score_toxicity
+from doughcast.llm.toxicity import found_words, learn_toxicity, score_toxicity
 from doughcast.session import scratch_dir
 
 # Documents whose ids a worker holds at once.
@@ -47,7 +48,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word and line counts, and whether it is fit for training."""
     docs = _table(spark, data_dir, "documents")
-    sample = labelled_sample(docs, _table(spark, data_dir, "labels"), "quality", F.lit(True))
+    sample = labelled_sample(docs, _table(spark, data_dir, "labels"), "quality", F.lit(True), term_shares, quality.MEASURES)
     return judge_quality(docs, learn_quality(sample))
 
 
@@ -82,7 +83,7 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic; a third of the labels is held out for checking it."""
     docs, held_out = _table(spark, data_dir, "documents"), fold("doc_id", 3) == 1
-    sample = labelled_sample(docs, _table(spark, data_dir, "labels"), "toxic", ~held_out)
+    sample = labelled_sample(docs, _table(spark, data_dir, "labels"), "toxic", ~held_out, found_words, toxicity.MEASURES)
     found = score_toxicity(docs, learn_toxicity(sample))
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from doughcast.llm.columns import kept_in_worker, unused
 
-# Characters of labelled text that each language's automaton indexes, and the most of one document.
+# Characters of labelled text that each language's automaton indexes, and of the parts in which they are drawn.
 SAMPLE_CHARS = 60_000
-DOCUMENT_CHARS = 1_000
+PART_CHARS = 1_000
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 # Words whose phrase counts a worker keeps.
@@ -92,7 +92,8 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = LETTERS.findall((text or "").lower())
-        if not words or not self.names:
+        # Some signs, such as fractions and raised figures, count as word characters but are no letters.
+        if not self.names or not any(c.isalpha() for word in words for c in word):
             return UNKNOWN, 0.0
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
@@ -106,12 +107,13 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Mapping[str, str]:
     """A sample of each language's words from labelled rows: at most ``SAMPLE_CHARS`` characters each.
 
-    Documents are drawn by a hash of their text, each gives ``DOCUMENT_CHARS`` at most,
-    and rows without text or language are left out. Copies count once, so a text that is
-    repeated often takes no room from the others.
+    Whole texts are cut into parts, which are drawn by a hash, so any passage of a text can be learned from. Rows
+    without text or language are left out. Copies count once, so a part that is repeated often takes no
+    room from the others.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull() & (F.trim(text) != ""))
-    rows = rows.select(F.col(lang).alias("lang"), F.substring(text, 1, DOCUMENT_CHARS).alias("part"))
+    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART_CHARS}}}"), F.lit(0))
+    rows = rows.select(F.col(lang).alias("lang"), F.explode(parts).alias("part"))
     rows = rows.withColumn("mark", F.xxhash64("part")).withColumn("draw", F.pmod("mark", F.lit(1 << 40)) / (1 << 40))
     distinct = rows.groupBy("lang", "mark").agg(F.max(F.length("part")).alias("size"))
     sizes = distinct.groupBy("lang").agg(F.sum("size").alias("size"))

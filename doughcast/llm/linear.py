@@ -2,30 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Labelled rows that a model learns from, and the most characters of one of them.
+# Labelled rows that a model learns from.
 SAMPLE_ROWS = 4_000
-SAMPLE_CHARS = 20_000
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, target: str, learnable: Column, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, labels: DataFrame, target: str, learnable: Column, measure: Callable[[pd.Series], pd.DataFrame], schema: str,
+    doc_id: str = "doc_id", text: str = "text",
 ) -> pd.DataFrame:
-    """About ``SAMPLE_ROWS`` labelled texts, drawn by a hash of their id: columns doc_id, text and target.
+    """What ``measure`` finds in about ``SAMPLE_ROWS`` labelled texts, drawn by a hash of their id, with ``target``.
 
-    ``learnable`` says which ids a model may learn from. Texts are cut after
-    ``SAMPLE_CHARS`` characters; null texts and null labels are left out.
+    ``learnable`` says which ids a model may learn from. Whole texts are measured in Spark tasks, and only the
+    measures, columns of ``schema``, are collected. Null texts and null labels are left out.
     """
     known = labels.where(F.col(target).isNotNull() & learnable).groupBy(doc_id).agg(F.max(target).alias("target"))
     share = SAMPLE_ROWS / max(SAMPLE_ROWS, known.count())
     drawn = known.where(F.pmod(F.xxhash64(doc_id), F.lit(1 << 40)) < F.lit(int(share * (1 << 40))))
-    rows = docs.where(F.col(text).isNotNull()).select(doc_id, F.substring(text, 1, SAMPLE_CHARS).alias("text"))
+    rows = docs.where(F.col(text).isNotNull()).select(F.col(doc_id), F.col(text).alias("text"))
     found = rows.join(F.broadcast(drawn), doc_id)  # about SAMPLE_ROWS pairs of numbers
-    return found.select(F.col(doc_id).alias("doc_id"), "text", "target").orderBy("doc_id", "text").toPandas()
+    found = found.select(F.col(doc_id).cast("string").alias("doc_id"), F.xxhash64("text").alias("mark"), "text", F.col("target").cast("int").alias("target"))
+
+    def measured(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.concat([frame.drop(columns="text"), measure(frame["text"])], axis=1)
+
+    rows = found.mapInPandas(measured, f"doc_id string, mark long, target int, {schema}")
+    return rows.orderBy("mark", "doc_id").toPandas()
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

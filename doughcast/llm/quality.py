@@ -72,13 +72,23 @@ def buckets(text: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return named, hashed + np.uint32(1 << HASH_BITS)
 
 
-def learn_quality(sample: pd.DataFrame) -> QualityModel:
-    """Fit on rows (text, target), target 1 for good texts; every fifth row calibrates."""
-    columns, values = [], []
-    for text in sample["text"]:
+MEASURES = "buckets binary, shares binary"
+
+
+def term_shares(texts: pd.Series) -> pd.DataFrame:
+    """What :func:`learn_quality` needs of each text: the buckets it uses, and the share of its words or n-grams in each."""
+    rows = []
+    for text in texts:
         found = [np.unique(b, return_counts=True) for b in buckets(text, text.encode().lower().split())]
-        columns.append(np.concatenate([c for c, _ in found]))
-        values.append(np.concatenate([n / max(n.sum(), 1) for _, n in found]))
+        shares = np.concatenate([n / max(n.sum(), 1) for _, n in found]).astype(np.float32)
+        rows.append((np.concatenate([c for c, _ in found]).astype(np.int32).tobytes(), shares.tobytes()))
+    return pd.DataFrame(rows, columns=["buckets", "shares"], index=texts.index)
+
+
+def learn_quality(sample: pd.DataFrame) -> QualityModel:
+    """Fit on rows of :func:`term_shares` with their target, 1 for good texts; every fifth row calibrates."""
+    columns = [np.frombuffer(x, np.int32) for x in sample["buckets"]]
+    values = [np.frombuffer(x, np.float32) for x in sample["shares"]]
     truth, held = sample["target"].to_numpy(dtype=float), np.arange(len(sample)) % 5 == 0
     pick = lambda rows, mask: SparseRows(*([x for x, m in zip(part, mask) if m] for part in rows), WIDTH)
     weights, offset = fit_logistic(pick((columns, values), ~held), truth[~held], SPARSITY)

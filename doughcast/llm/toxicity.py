@@ -5,8 +5,8 @@ languages, patterns, and terms that labelled toxic texts use far more often. A t
 is a word or the first letters that its inflected forms share. A
 generative model estimates, without looking at labels, how often each voter is
 right, and discounts voters that fire together beyond what toxicity explains. Its posterior labels train a sparse linear classifier over
-all terms, which so learns insults that no voter knows. Labelled rows only
-calibrate its scores.
+all terms, which so learns insults that no voter knows. Labelled rows supply some of
+the voters and calibrate the scores.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ LEXICON = {
     "es": """idiota idiotas imbécil estúpido estúpida tonto perdedor patético inútil asqueroso basura escoria
         mierda cabrón puta cerdo payaso cobarde mentiroso feo odio""",
 }
-PATTERNS = (
+PATTERNS = [re.compile(p, re.IGNORECASE) for p in (
     r"\byou(?:'re| are) (?:an? |so |such an? |all )?(?:\w+ )?(?:idiot|moron|loser|clown|joke|trash|disgrace)",
     r"\bshut (?:the \w+ )?up\b",
     r"\bgo to hell\b",
@@ -45,7 +45,7 @@ PATTERNS = (
     r"\bdu bist (?:ein |so )?(?:dumm|idiot|versager)",
     r"\b(?:ferme la|ta gueule|va te faire)\b",
     r"\b(?:cállate|vete a la)\b",
-)
+)]
 WORDS = re.compile(r"[^\W\d_]+")
 STEM_LETTERS = (4, 5)
 # A term votes if at least so many toxic rows have it, and toxic rows have it so many times as often.
@@ -73,8 +73,14 @@ def terms(word: str) -> set[str]:
     return {word, *(f"{word[:n]}*" for n in STEM_LETTERS if len(word) >= n)}
 
 
-def text_terms(text: str) -> set[str]:
-    return set().union(*map(terms, set(WORDS.findall(text.lower()))))
+MEASURES = "words string, patterns string"
+
+
+def found_words(texts: pd.Series) -> pd.DataFrame:
+    """What :func:`learn_toxicity` needs of each text: its different words, and which patterns it matches."""
+    words = [" ".join(sorted(set(WORDS.findall(text.lower())))) for text in texts]
+    matched = ["".join(str(int(bool(p.search(text)))) for p in PATTERNS) for text in texts]
+    return pd.DataFrame({"words": words, "patterns": matched}, index=texts.index)
 
 
 class WeightedTerms(dict):
@@ -104,12 +110,12 @@ def learned_terms(words: list[set[str]], truth: np.ndarray) -> list[str]:
     return best[:LEARNED_VOTERS]
 
 
-def votes(texts: pd.Series, words: list[set[str]], learned: list[str]) -> np.ndarray:
+def votes(patterns: pd.Series, words: list[set[str]], learned: list[str]) -> np.ndarray:
     """One column for each voter that fires at all: lexicon, patterns and learned words."""
     listed_terms = sorted({w for listed in LEXICON.values() for w in listed.split()} | set(learned))
     columns = [[term in found for found in words] for term in listed_terms]
-    columns += [texts.str.contains(p, case=False, regex=True).tolist() for p in PATTERNS]
-    cast = np.array(columns, dtype=float).reshape(len(columns), len(texts)).T
+    columns += [[matched[i] == "1" for matched in patterns] for i in range(len(PATTERNS))]
+    cast = np.array(columns, dtype=float).reshape(len(columns), len(words)).T
     # Terms that always occur together, such as a word and its stem, are one voter.
     return np.unique(cast[:, cast.any(axis=0)], axis=1)
 
@@ -141,11 +147,11 @@ def label_model(cast: np.ndarray, rounds: int = 20) -> np.ndarray:
 
 
 def learn_toxicity(sample: pd.DataFrame) -> ToxicityModel:
-    """Fit on rows (text, target), target 1 for toxic texts; every fifth row calibrates."""
-    words = [text_terms(text) for text in sample["text"]]
+    """Fit on rows of :func:`found_words` with their target, 1 for toxic texts; every fifth row calibrates."""
+    words = [set().union(*map(terms, text.split())) for text in sample["words"]]
     truth, held = sample["target"].to_numpy(dtype=float), np.arange(len(sample)) % 5 == 0
     learned = learned_terms([w for w, h in zip(words, held) if not h], truth[~held])
-    posterior = label_model(votes(sample["text"], words, learned))
+    posterior = label_model(votes(sample["patterns"], words, learned))
     rows = Counter(w for found in words for w in found)
     known = {w: i for i, w in enumerate(sorted(w for w, n in rows.items() if n >= KNOWN_ROWS))}
 
