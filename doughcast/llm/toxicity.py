@@ -57,7 +57,7 @@ COMMON_VOTE = 0.1
 PRIOR_ACCURACY, UNVOTED = 0.8, 0.01
 # The classifier knows terms that so many rows of the sample have.
 KNOWN_ROWS = 8
-SPARSITY = 1e-3
+SPARSITY, STEPS = 1e-4, 600
 # Words whose terms a worker keeps.
 KEPT_WORDS = 500_000
 TOXIC_SCORE = 0.7
@@ -84,7 +84,7 @@ def found_words(texts: pd.Series) -> pd.DataFrame:
 
 
 class WeightedTerms(dict):
-    """The terms of each word that the classifier weighs, found when first asked for."""
+    """The terms of each word that the classifier knows, found when first asked for."""
 
     def __init__(self, weights: dict[str, float]):
         self.weights = weights
@@ -97,7 +97,7 @@ class WeightedTerms(dict):
         if len(self) > KEPT_WORDS:
             self.clear()
         found = set(chain.from_iterable(map(self.__getitem__, set(WORDS.findall(text.lower())))))
-        return sum(self.weights[t] for t in sorted(found))
+        return sum(self.weights[t] for t in sorted(found)) / max(len(found), 1) ** 0.5
 
 
 def learned_terms(words: list[set[str]], truth: np.ndarray) -> list[str]:
@@ -157,11 +157,11 @@ def learn_toxicity(sample: pd.DataFrame) -> ToxicityModel:
 
     def matrix(mask: np.ndarray) -> SparseRows:
         columns = [np.array(sorted(known[w] for w in found if w in known), dtype=np.int64) for found, m in zip(words, mask) if m]
-        return SparseRows(columns, [np.ones(len(c)) for c in columns], len(known))
+        return SparseRows(columns, [np.full(len(c), max(len(c), 1) ** -0.5) for c in columns], len(known))
 
-    weights, offset = fit_logistic(matrix(~held), posterior[~held], SPARSITY, steps=100, rate=0.3)
+    weights, offset = fit_logistic(matrix(~held), posterior[~held], SPARSITY, STEPS, rate=0.3)
     slope, shift = calibrate(matrix(held).dot(weights) + offset, truth[held])
-    return ToxicityModel({w: float(slope * weights[i]) for w, i in known.items() if weights[i]}, slope * offset + shift)
+    return ToxicityModel({w: float(slope * weights[i]) for w, i in known.items()}, slope * offset + shift)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
