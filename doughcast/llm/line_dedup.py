@@ -1,10 +1,10 @@
 """Remove boilerplate lines: those on many otherwise different pages of a site.
 
 For each host, the pages that contain a line are divided by all its pages. Exact
-copies of a page count as one, and so do near copies, told by a sketch of their
-word pairs; a page that was copied often keeps its lines. At most
-(lines a page / ratio) lines of a host can reach the ratio, which bounds what each
-page is compared with.
+copies of a page count as one, and so do near copies, which keep their lines
+however often they were made. Pages are told apart by what is left of them without the
+lines that many of the host's pages share, whole or nearly: of a near copy nothing
+is left, while a page under a long header still has its own text.
 """
 
 from __future__ import annotations
@@ -20,44 +20,77 @@ from doughcast.session import materialize
 # carry is on about 2 % of all pages, and on fewer where the language is rare.
 BOILERPLATE_RATIO = 0.005
 LEAST_PAGES = 5
-# The least share of a line's pages that must differ in more than a few words. Near copies stay well
-# below it, as few of them have a sketch of their own.
+# Lines of fewer words are also repeated by chance, so they need a larger share.
+BRIEF_WORDS, BRIEF_RATIO = 6, 0.01
+# The least share of a line's pages that must differ in what is left of them.
 DIFFERENT_SHARE = 1 / 3
-SKETCH_PAIRS = 3
+# Near copies may be up to half of a host's pages without hiding a line from the closer look.
+SHARED_PART = 0.5
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _mark(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+def _mark(host: Column, line: Column) -> Column:
+    return F.xxhash64(host, F.trim(line))
 
 
-def _sketch(text: Column) -> Column:
-    """A hash of the word pairs with the lowest hashes: an edit elsewhere in the text leaves it as it is."""
-    words = F.split(F.trim(text), r"\s+")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
-    return F.xxhash64(F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH_PAIRS))
+def _ratio() -> Column:
+    return F.when(F.col("brief"), BRIEF_RATIO).otherwise(BOILERPLATE_RATIO)
 
 
-def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
-    """Return (host, lines): the hashes of each host's boilerplate lines. Blank lines never count."""
-    marks = F.array_distinct(F.transform(F.filter(_lines(F.col(text)), lambda x: F.trim(x) != ""), _mark))
-    pages = docs.where(F.col(text).isNotNull()).select(
-        F.col(host).alias("host"), F.xxhash64(text).alias("page"), _sketch(F.col(text)).alias("sketch"), marks.alias("lines")
+def _page_lines(docs: DataFrame, host: str, text: str) -> DataFrame:
+    """One row for each distinct page and line that isn't blank, as hashes that differ between hosts.
+
+    ``low`` and ``next`` are the lowest hashes of the line's word pairs. An edited line
+    nearly always keeps one of them.
+    """
+    site = F.col(host)
+    lines = docs.where(F.col(text).isNotNull()).select(
+        site.alias("host"), F.xxhash64(host, text).alias("page"), F.explode(_lines(F.col(text))).alias("line")
+    )
+    words = F.split(F.trim("line"), r"\s+")
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.xxhash64("host", a, b))
+    lines = lines.where(F.trim("line") != "").withColumn("words", words)
+    lines = lines.withColumn("pairs", F.slice(F.sort_array(pairs), 1, 2)).select(
+        F.xxhash64("host").alias("site"),
+        "page",
+        _mark(F.col("host"), F.col("line")).alias("line"),
+        F.col("pairs")[0].alias("low"),
+        F.get("pairs", F.lit(1)).alias("next"),
+        (F.size("words") < BRIEF_WORDS).alias("brief"),
     )
-    pages = pages.groupBy("host", "page").agg(F.first("sketch").alias("sketch"), F.first("lines").alias("lines"))
+    return lines.groupBy("site", "page", "line").agg(*(F.first(c).alias(c) for c in ("low", "next", "brief")))
+
+
+def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
+    """Return (site, lines): the hashes of each host and of its boilerplate lines. Blank lines never count."""
+    spark = docs.sparkSession
+    lines = materialize(spark, _page_lines(docs, host, text), "page_lines")
+    pages = lines.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
+    shared = lines.groupBy("site", "line").agg(F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("low", "next", "brief")))
+    shared = shared.where(F.col("n") >= LEAST_PAGES).join(pages, "site").where(F.col("n") >= SHARED_PART * _ratio() * F.col("pages"))
+    shared = materialize(spark, shared.select("line", "low", "next", "brief"), "shared_lines")
+
+    marks = shared.select(F.explode(F.array("low", "next")).alias("mark")).where("mark is not null").distinct()
+    seen = lines.join(shared.select("line", F.col("line").alias("common")), "line", "left")
+    for c in ("low", "next"):
+        seen = seen.join(marks.select(F.col("mark").alias(c), F.col("mark").alias(f"known_{c}")), c, "left")
+    own = F.coalesce("common", "known_low", "known_next").isNull()
+    sketch = [end(F.when(own, F.col(c))) for c in ("low", "next") for end in (F.min, F.max)]
+    rest = seen.groupBy("site", "page").agg(F.xxhash64(*sketch).alias("rest"), F.collect_list("common").alias("lines"))
     # The null line counts the host's pages.
-    listed = pages.select("host", "sketch", F.explode(F.array_append("lines", F.lit(None).cast("long"))).alias("line"))
-    alike = listed.groupBy("host", "line", "sketch").agg(F.count("*").alias("n"))
-    counts = alike.groupBy("host", "line").agg(F.sum("n").alias("n"), F.count("*").alias("different"))
-    counts = counts.where(F.col("line").isNull() | (F.col("different") >= F.greatest(F.lit(LEAST_PAGES), DIFFERENT_SHARE * F.col("n"))))
-    counts = materialize(docs.sparkSession, counts, "line_counts")
-    totals = counts.where("line is null").select(F.col("host").alias("site"), F.col("different").alias("pages"))
-    common = counts.where("line is not null").join(totals, F.col("host").eqNullSafe(F.col("site")))
-    common = common.where(F.col("different") >= BOILERPLATE_RATIO * F.col("pages"))
-    return common.groupBy("host").agg(F.collect_set("line").alias("lines"))
+    listed = rest.select("site", "rest", F.explode(F.array_append("lines", F.lit(None).cast("long"))).alias("line"))
+    alike = listed.groupBy("site", "line", "rest").agg(F.count("*").alias("n"))
+    counts = alike.groupBy("site", "line").agg(F.sum("n").alias("n"), F.count("*").alias("different"))
+    counts = materialize(spark, counts, "line_counts")
+    totals = counts.where("line is null").select("site", F.col("different").alias("pages"))
+    found = counts.join(shared.select("line", "brief"), "line").join(totals, "site")
+    least = F.greatest(F.lit(LEAST_PAGES), DIFFERENT_SHARE * F.col("n"), _ratio() * F.col("pages"))
+    found = found.where(F.col("different") >= least).groupBy("site").agg(F.collect_set("line").alias("lines"))
+    # As a written table its size is known, so a small one goes to the texts, not the texts to it.
+    return materialize(spark, found, "boilerplate")
 
 
 def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text", counted: bool = False) -> DataFrame:
@@ -69,9 +102,9 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text",
     """
     found = boilerplate_lines(docs, host, text)
     site, marks, lines = (unused(docs, name) for name in ("site", "marks", "lines"))
-    found = found.select(F.col("host").alias(site), F.col("lines").alias(marks))
-    joined = docs.join(found, docs[host].eqNullSafe(found[site]), "left").withColumn(lines, _lines(docs[text]))
-    kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains(marks, _mark(x)), F.lit(False)))
+    found = found.select(F.col("site").alias(site), F.col("lines").alias(marks))
+    joined = docs.join(found, F.xxhash64(docs[host]) == found[site], "left").withColumn(lines, _lines(docs[text]))
+    kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains(marks, _mark(docs[host], x)), F.lit(False)))
     joined = joined.withColumn(marks, kept)
     result = [F.array_join(marks, "\n").alias(c) if c.lower() == text.lower() else F.col(f"`{c}`") for c in docs.columns]
     if counted:
