@@ -146,8 +146,15 @@ def identify_language(
     return rows.select(*(c.alias(name) for name, c in kept.items()), F.col(f"{found}.lang_pred"), F.col(f"{found}.score"))
 
 
-def keep_known_languages(docs: DataFrame, samples: Mapping[str, str], text: str = "text") -> DataFrame:
-    """The rows whose language can be told, columns unchanged; null texts and texts without letters go."""
+def keep_known_languages(docs: DataFrame, samples: Mapping[str, str], text: str = "text", lang: str = "lang") -> DataFrame:
+    """The rows whose language can be told; null texts and texts without letters go.
+
+    A row without a ``lang`` gets the predicted one, where ``docs`` has that column; all else
+    is unchanged. Where no language was learned, every text with a letter stays.
+    """
+    if not samples:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
     inner = {f"c{i}": F.col(f"`{c}`") for i, c in enumerate(docs.columns)}
     found = identify_language(docs, samples, text, inner).where(F.col("lang_pred") != UNKNOWN)
-    return found.select(*(F.col(i).alias(name) for i, name in zip(inner, docs.columns)))
+    told = lambda i, name: F.coalesce(i, "lang_pred") if name.lower() == lang.lower() else F.col(i)
+    return found.select(*(told(i, name).alias(name) for i, name in zip(inner, docs.columns)))

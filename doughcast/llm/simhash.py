@@ -127,11 +127,14 @@ def near_links(prints: DataFrame) -> DataFrame:
     ``prints`` has one column, print, of distinct longs. Not every near pair is
     returned, but every one is connected through returned links.
     """
+    spark = prints.sparkSession
+    # Each fingerprint becomes some thirty rows, so few small tasks would make most of the work. A set number is not merged.
+    prints = prints.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "print")
     halves = F.array(*(F.shiftrightunsigned("print", shift).bitwiseAND(F.lit((1 << HALF_BITS) - 1)) for shift in (0, HALF_BITS)))
     copies = prints.select("print", F.posexplode(halves).alias("half", "word")).select(
         "print", "half", F.explode(_anchors(F.col("word"))).alias("anchor")
     )
-    copies = materialize(prints.sparkSession, copies, "anchors")
+    copies = materialize(spark, copies, "anchors")
     sizes = copies.groupBy("half", "anchor").agg(F.count("*").alias("n")).where("n > 1")
     # Each slice of a large anchor meets every other slice in a block of its own.
     slices = F.ceil(F.col("n") / SLICE_ROWS).cast("long")

@@ -16,7 +16,7 @@ import numpy as np
 
 from doughcast.llm.columns import kept_in_worker
 
-# White space beyond ASCII's joins runs of white space in ways that need the whole text.
+# White space beyond ASCII's joins runs of white space in ways that need all of the run.
 WIDE_SPACE = re.compile(r"[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 # Special tokens start like this; they are found before anything else is split.
 SPECIAL = "<|"
@@ -27,8 +27,11 @@ MARKS = ".,;:!?|*$%&#"
 # Vocabularies spell bytes as letters: printable Latin-1 as itself, the rest from U+0100 on, in order.
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(0x100) if b not in PRINTABLE)}
-# Words whose ids a worker keeps, some 250 bytes each; when full, it starts again.
-KEPT_WORDS = 600_000
+# In a text with wide white space, only a single space between two other characters is a safe place to cut.
+SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+# Words whose ids a worker keeps, some 250 bytes each; when full, it starts again. Longer ones are
+# not kept, so a text without a place to cut takes no lasting room.
+KEPT_WORDS, KEPT_LETTERS = 600_000, 64
 
 
 class WordIds(dict):
@@ -62,14 +65,17 @@ class WordIds(dict):
         else:
             marks = text[len(letters) :]
             ids = self[word[: -len(marks)]] + self[word[-len(marks) :]]
-        self[word] = ids
+        if len(word) <= KEPT_LETTERS:
+            self[word] = ids
         return ids
 
     def words(self, text: str) -> list:
         if self.drops_space:
             return text.encode().split() if SPECIAL in text else text.encode().lower().split()
-        if SPECIAL in text or not text.isascii() and WIDE_SPACE.search(text):
+        if SPECIAL in text:
             return [text]
+        if not text.isascii() and WIDE_SPACE.search(text):
+            return SINGLE_SPACE.split(text)
         return SPACED_WORDS.findall(text)
 
 
