@@ -26,7 +26,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; it is learned from the labelled ones."""
+    """Keep documents whose language can be told and name it where it is missing; it is learned from the labelled ones."""
     return keep_known_languages(docs, learn_languages(docs))
 
 
