@@ -28,6 +28,7 @@ from doughcast.operators.orders import order_quantities
 from doughcast.operators.weather import MEASURES
 from doughcast.plans.feature_jobs import BASE_DATE, HORIZON, daily_table, daily_weather, key_bounds, store_dates
 from doughcast.plans.model_inputs import KEY, PAST, RULE, input_names, inputs, targets, with_target
+from doughcast.plans.sales_jobs import require_known_stores
 from doughcast.session import data_key, job_dir, materialize
 from doughcast.sources.tables import Tables
 
@@ -153,9 +154,13 @@ def forecast_demand(
     settings: ModelSettings = DEFAULT_SETTINGS,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Fit a model per store, then write and return its daily units and order quantities over the horizon."""
+    """Fit a model per store, then write and return its daily units and order quantities over the horizon.
+
+    Raises where any table has a store that the catalogue lacks.
+    """
     if horizon < 1:
         raise ValueError("horizon must be at least 1")
+    require_known_stores(spark, data_dir)
     t = Tables(spark, data_dir)
     models = fit_stores(t, base_date, settings)
     stores = models.names()

@@ -14,6 +14,7 @@ from doughcast.plans.sales_jobs import (
     PERIOD_START,
     clean,
     daily_demand,
+    require_known_stores,
 )
 from doughcast.session import data_key, job_dir, store_table
 from doughcast.sources.tables import Tables
@@ -86,7 +87,11 @@ def validate_forecast(
     end_date: str = PERIOD_END,
     product: str | None = None,
 ) -> DataFrame:
-    """Per-store validation summary of a period: both R² values, displays and counts."""
+    """Per-store validation summary of a period: both R² values, displays and counts.
+
+    Raises where any table has a store that the catalogue lacks.
+    """
+    require_known_stores(spark, data_dir)
     t = Tables(spark, data_dir)
     return validation.validate_forecast(clean(spark, data_dir), t.forecasts, t.stores, start_date, end_date, product)
 
