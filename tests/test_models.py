@@ -88,6 +88,11 @@ def test_trees_are_those_of_an_exhaustive_search(spark, loss):
         assert about.where(F.col("model") == model).first()["rmse"] == pytest.approx(error, abs=0.01)
 
 
+def test_bins_of_a_whole_row_at_once(spark):
+    values = F.array(*[F.lit(v).cast("double") for v in (None, "NaN", 0, 1, -1, 2.5, 1e9, "-Infinity")])
+    assert spark.range(1).select(boosting.binned_array(values)).first()[0] == [-128, -128, 0, 11, -11, 20, 127, -127]
+
+
 def test_the_number_of_jobs_does_not_grow_with_the_number_of_models(spark):
     def jobs(models: int) -> int:
         group = f"fit-{models}"
