@@ -93,6 +93,28 @@ def test_bins_of_a_whole_row_at_once(spark):
     assert spark.range(1).select(boosting.binned_array(values)).first()[0] == [-128, -128, 0, 11, -11, 20, 127, -127]
 
 
+def test_a_model_is_held_in_pieces_that_give_the_same_trees(spark, monkeypatch):
+    df = spark.range(900).select(
+        F.lit("a").alias("model"), F.array(boosting.binned(F.col("id") % 7), boosting.binned(F.col("id") % 5)).alias("codes"),
+        (F.col("id") % 7 * (F.col("id") % 5)).cast("double").alias("target"), F.lit(3.0).alias("start"),
+    ).repartition(9)
+    fit = lambda: [r.asDict() for r in boosting.fit(df, ["f", "g"], {"a": Learner(trees=2, depth=3)})[0].orderBy("tree").collect()]
+    whole = fit()
+    monkeypatch.setattr(boosting, "ROWS_TOGETHER", 50)
+    assert fit() == whole
+
+
+@pytest.mark.parametrize("loss", [SQUARED, POISSON])
+def test_sums_leave_no_row_out(loss):
+    draw = np.random.default_rng(3)
+    codes = np.stack([draw.integers(0, 3, 500), 3 + draw.integers(0, 2, 500)]).astype(np.uint8)
+    block = boosting.Block.of("a", codes, draw.poisson(2, 500).astype(float), np.zeros(500))
+    ((_, found),) = boosting._sums(block, np.array([0, 0, 0, 1, 1]), Learner(loss), boosting.Tree.empty(2), 0)
+    assert found[2].tolist() == [*np.bincount(codes[0], minlength=3), *np.bincount(codes[1], minlength=5)[3:]]
+    gradient = (1.0 if loss == POISSON else 0.0) - block.target
+    assert found[0].tolist() == [gradient[(codes == number).any(axis=0)].sum() for number in range(5)]
+
+
 def test_the_number_of_jobs_does_not_grow_with_the_number_of_models(spark):
     def jobs(models: int) -> int:
         group = f"fit-{models}"
