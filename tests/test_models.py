@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import pickle
 
 import numpy as np
 import pytest
@@ -115,6 +116,14 @@ def test_sums_leave_no_row_out(loss):
     assert found[0].tolist() == [gradient[(codes == number).any(axis=0)].sum() for number in range(5)]
 
 
+def test_a_layout_takes_no_room_for_bins_that_its_model_lacks():
+    used = np.zeros((70, boosting.BINS), bool)
+    used[:, :3] = True
+    layout = boosting.Layout.of(used)
+    assert len(pickle.dumps(layout)) < 5_000  # every task is sent the layouts of all models
+    assert layout.numbered(np.tile(np.array([[2], [0]], np.uint8), 70))[:2].tolist() == [[2, 0], [5, 3]]
+
+
 def test_the_number_of_jobs_does_not_grow_with_the_number_of_models(spark):
     def jobs(models: int) -> int:
         group = f"fit-{models}"
