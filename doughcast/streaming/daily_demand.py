@@ -3,14 +3,14 @@
 Two ways to keep the daily demand table current:
 
 * :func:`start_daily_demand_stream` is a Structured Streaming query over a
-  landing folder of POS line files. Lines are cleaned as in batch, repeated
-  ``line_id`` copies are dropped with streaming state (also across
-  micro-batches), and per-key totals are kept in the aggregation state.
-  Each micro-batch emits the keys it changed with their full totals, and
-  ``foreachBatch`` merges them into a Parquet table partitioned by month.
-  A late line simply updates its day again; nothing is dropped for lateness.
-  Progress and state live in the checkpoint folder, so a stopped query
-  restarts where it left off without double counting.
+  landing folder of POS line files. Lines are cleaned as in batch and stored
+  by micro-batch and sale month. The months that a micro-batch touches are then
+  summed again from all their stored lines, without repeated ``line_id``
+  copies, and merged into a Parquet table partitioned by month. So memory
+  doesn't grow with the lines ever seen. A late line simply updates its day
+  again; nothing is dropped for lateness. Progress lives in the checkpoint
+  folder, and a repeated micro-batch replaces its own lines, so a stopped
+  query restarts where it left off without double counting.
 
 * :func:`upsert_daily_demand` merges a batch of new lines into an existing
   table: the touched keys are recomputed from all their clean lines and
@@ -32,6 +32,7 @@ POS_LINES_SCHEMA = (
     "product_code string, qty string, exported_at timestamp_ntz"
 )
 
+STORED_LINES_SCHEMA = "line_id long, store string, date date, product string, qty double, batch long, month string"
 
 # Tasks, and files, that a rewritten month is spread over.
 FILES_PER_MONTH = 8
@@ -41,6 +42,20 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("month", F.date_format("date", "yyyy-MM"))
 
 
+def take_lines(spark: SparkSession, lines: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Store a micro-batch of clean lines and bring the daily totals of its months up to date.
+
+    Copies of a line are equal, so they share a month: the lines of other months need not be read.
+    """
+    stored = os.path.join(table_dir, "_lines")
+    own = _with_month(lines.select("line_id", *KEY, "qty"))
+    own.write.mode("overwrite").partitionBy("month").parquet(os.path.join(stored, f"batch={batch_id}"))
+    known = spark.read.schema(STORED_LINES_SCHEMA).parquet(stored)
+    months = [r["month"] for r in known.where(F.col("batch") == batch_id).select("month").distinct().collect()]
+    if months:
+        merge_batch(spark, daily_demand(known.where(F.col("month").isin(months))), table_dir, batch_id)
+
+
 def merge_batch(spark: SparkSession, updates: DataFrame, table_dir: str, batch_id: int) -> None:
     """Replace the rows of the updated keys in the month-partitioned table.
 
@@ -51,13 +66,8 @@ def merge_batch(spark: SparkSession, updates: DataFrame, table_dir: str, batch_i
     finished from its complete staging folder: the table may lack months then.
     """
     staged_path = os.path.join(table_dir, "_staging", f"batch={batch_id}")
-    if not _exists(spark, staged_path, "_SUCCESS"):
-        updates = updates.persist()
-        try:
-            if not _stage(spark, updates, table_dir, staged_path):
-                return
-        finally:
-            updates.unpersist()
+    if not _exists(spark, staged_path, "_SUCCESS") and not _stage(spark, updates, table_dir, staged_path):
+        return
     part = F.pmod(F.xxhash64(*KEY), F.lit(FILES_PER_MONTH))
     (
         spark.read.parquet(staged_path)
@@ -73,7 +83,17 @@ def merge_batch(spark: SparkSession, updates: DataFrame, table_dir: str, batch_i
 
 def _stage(spark: SparkSession, updates: DataFrame, table_dir: str, staged_path: str) -> bool:
     """Write the merged months of a batch to its staging folder; False when it changes nothing."""
-    upd = _with_month(updates.select(*KEY, "qty", "lines"))
+    changed = _with_month(updates.select(*KEY, "qty", "lines"))
+    # Written first, as the updates are read twice and a cached table would keep all its small partitions.
+    fs, own = _fs(spark, f"{staged_path}-updates")
+    changed.write.mode("overwrite").parquet(own.toString())
+    try:
+        return _merge_months(spark, spark.read.schema(changed.schema).parquet(own.toString()), table_dir, staged_path)
+    finally:
+        fs.delete(own, True)
+
+
+def _merge_months(spark: SparkSession, upd: DataFrame, table_dir: str, staged_path: str) -> bool:
     months = [r["month"] for r in upd.select("month").distinct().collect()]
     if not months:
         return False
@@ -115,8 +135,8 @@ def start_daily_demand_stream(
     ``max_files_per_trigger`` per micro-batch. With ``available_now`` the
     query processes everything landed so far and stops.
 
-    Every seen ``line_id`` stays in the de-duplication state, so a copy is
-    dropped however late it lands, and no line is dropped for being late.
+    All lines stay stored beside the table, so a copy is dropped however late
+    it lands, and no line is dropped for being late.
     """
     lines = (
         spark.readStream.schema(POS_LINES_SCHEMA)
@@ -124,12 +144,10 @@ def start_daily_demand_stream(
         .option("latestFirst", "false")
         .parquet(landing_dir)
     )
-    distinct_lines = clean_lines(lines).dropDuplicates(["line_id"])
-    totals = distinct_lines.groupBy(*KEY).agg(F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("lines"))
     writer = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, batch_id: merge_batch(spark, df, table_dir, batch_id))
+        clean_lines(lines)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(lambda df, batch_id: take_lines(spark, df, table_dir, batch_id))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

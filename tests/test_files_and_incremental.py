@@ -138,6 +138,23 @@ def test_stream_restart_matches_batch(spark):
     assert normalized_rows(final.collect()) == normalized_rows(expected.collect())
 
 
+def test_stream_keeps_no_lines_in_memory_and_drops_late_copies(spark):
+    from doughcast.streaming.daily_demand import read_daily_demand_table, start_daily_demand_stream
+
+    root = tempfile.mkdtemp(prefix="doughcast-stream-")
+    landing, table = os.path.join(root, "landing"), os.path.join(root, "table")
+    for name, rows in (
+        ("b1", [_line(1, "2025-08-31", "a", "2", T1), _line(2, "2025-09-01", "a", "4", T1)]),
+        ("b2", [_line(1, "2025-08-31", "a", "2", T2), _line(3, "2025-08-31", "a", "1", T2)]),
+    ):
+        _lines(spark, rows).coalesce(1).write.parquet(os.path.join(landing, name))
+        query = start_daily_demand_stream(spark, os.path.join(landing, "*"), table, os.path.join(root, "checkpoint"))
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    got = {str(r["date"]): (r["qty"], r["lines"]) for r in read_daily_demand_table(spark, table).collect()}
+    assert got == {"2025-08-31": (3.0, 2), "2025-09-01": (4.0, 1)}
+
+
 def test_stopped_batch_is_finished_from_its_staged_months(spark):
     """A batch stopped after a month was deleted, before its new files arrived, loses no row."""
     from doughcast.streaming.daily_demand import _stage, merge_batch, read_daily_demand_table
