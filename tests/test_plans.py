@@ -49,3 +49,14 @@ def test_period_is_filtered_before_copies_are_removed(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
     assert "2025-10-20" in plan[plan.index("Exchange") :] and "Filter" not in plan[: plan.index("Exchange")]
+
+
+def test_copies_are_removed_after_the_shuffle(spark):
+    """Before it, a task would hold all lines that it reads, as hardly any line has a copy."""
+    from doughcast.operators.sales import without_copies
+
+    lines = spark.range(6).selectExpr("id % 4 AS line_id", "'S' || id % 4 AS store")
+    found = without_copies(lines)
+    planned = _plan(found)
+    assert planned.count("Exchange") == 1 and "HashAggregate" not in planned.partition("Exchange")[2]
+    assert sorted(r["line_id"] for r in found.collect()) == [0, 1, 2, 3]
