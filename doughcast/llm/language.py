@@ -142,7 +142,8 @@ def identify_language(
 
     found = unused(docs, "found")
     kept = {c: F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("lang_pred", "score")} if keep is None else keep
-    rows = docs.withColumn(found, predicted(F.col(text)))
+    # Called non-deterministic, the prediction is not made a second time for a later filter on it.
+    rows = docs.withColumn(found, predicted.asNondeterministic()(F.col(text)))
     return rows.select(*(c.alias(name) for name, c in kept.items()), F.col(f"{found}.lang_pred"), F.col(f"{found}.score"))
 
 
