@@ -105,6 +105,45 @@ def test_a_model_is_held_in_pieces_that_give_the_same_trees(spark, monkeypatch):
     assert fit() == whole
 
 
+@pytest.mark.parametrize("loss, log_target", [(SQUARED, False), (SQUARED, True), (POISSON, False)])
+def test_a_model_spread_over_tasks_equals_one_held_whole(spark, monkeypatch, loss, log_target):
+    df = spark.range(1500).select(
+        F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("model"),
+        F.array(*[boosting.binned(F.xxhash64("id", F.lit(i)) % 9 % n) for i, n in enumerate((9, 5, 2, 1))]).alias("codes"),
+        F.log1p(F.abs(F.xxhash64("id", F.lit(0)) % 9 * (F.xxhash64("id", F.lit(1)) % 5))).alias("target"), F.lit(0.5).alias("start"),
+    ).repartition(7)
+    learner = Learner(loss, log_target, trees=3, depth=4)
+
+    def fit() -> tuple:
+        trees, about = boosting.fit(df, list("efgh"), {"a": learner, "b": learner})
+        return trees.orderBy("model", "tree").collect(), about.orderBy("model").collect()
+
+    whole = fit()
+    monkeypatch.setattr(boosting, "ROWS_TOGETHER", 50)
+    for largest in (0, 700):  # both models are spread, then only the larger one
+        monkeypatch.setattr(boosting, "WHOLE_ROWS", largest)
+        trees, about = fit()
+        assert trees == whole[0] and len(trees) == 6
+        assert [r["rows"] for r in about] == [500, 1000]
+        assert [x for r in about for x in r[2:]] == pytest.approx([x for r in whole[1] for x in r[2:]])
+
+
+def test_a_model_that_fits_into_a_task_needs_no_job_for_each_tree(spark):
+    def jobs(trees: int) -> int:
+        group = f"trees-{trees}"
+        spark.sparkContext.setJobGroup(group, group)
+        df = spark.range(300).select(
+            F.lit("a").alias("model"), F.array(boosting.binned(F.col("id") % 7)).alias("codes"),
+            (F.col("id") % 7).cast("double").alias("target"), F.lit(3.0).alias("start"),
+        )
+        boosting.fit(df, ["f"], {"a": Learner(trees=trees, depth=2)})
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    few, many = jobs(1), jobs(6)
+    spark.sparkContext.setJobGroup("rest", "rest")
+    assert few == many
+
+
 @pytest.mark.parametrize("loss", [SQUARED, POISSON])
 def test_sums_leave_no_row_out(loss):
     draw = np.random.default_rng(3)
