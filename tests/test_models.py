@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from doughcast.modeling import boosting
 from doughcast.modeling.boosting import POISSON, SQUARED, Learner
-from doughcast.modeling.store_models import ModelSettings, fit_models, load_models, save_models, score_rows, units
+from doughcast.modeling.store_models import ModelSettings, feature_bins, fit_models, load_models, save_models, score_rows, units
 from doughcast.operators import features
 from doughcast.plans import model_jobs
 from doughcast.plans.feature_jobs import daily_weather
@@ -187,6 +187,31 @@ def test_models_reload_and_score_identically(spark, fitted, tmp_path):
         load_models(spark, str(tmp_path), ["NO_SUCH_STORE"])
 
 
+def test_features_put_into_bins_beforehand_give_the_same_models(fitted):
+    rows, names, models = fitted
+    ready = [c for c in names[::2] if c != "day_of_week"]
+    coded = rows.withColumn("codes", feature_bins(ready)).drop(*ready)
+    again = fit_models(coded, names, FAST, ready=ready)
+    assert again.trees.orderBy("model", "tree").collect() == models.trees.orderBy("model", "tree").collect()
+    found = score_rows(coded, names, again, ["date", "product"], ready).collect()
+    assert {(r["model"], r["date"], r["product"]): r["raw_prediction"] for r in found} == pytest.approx(scores(rows, names, models))
+
+
+@pytest.mark.parametrize("job", [model_jobs.backtest_forecast])
+def test_rows_of_many_models_carry_bins_instead_of_features(spark, small, monkeypatch, job):
+    class Seen(Exception):
+        pass
+
+    def look(rows, names, settings, ready=()):
+        assert {"month", "is_holiday"} <= set(ready)
+        assert not {"month", "is_holiday"} & set(rows.columns)
+        raise Seen
+
+    monkeypatch.setattr(model_jobs, "fit_models", look)
+    with pytest.raises(Seen):
+        job(spark, small)
+
+
 def test_saving_one_store_keeps_the_others(spark, fitted, tmp_path):
     _, _, models = fitted
     save_models(models, str(tmp_path))
