@@ -197,7 +197,7 @@ def test_features_put_into_bins_beforehand_give_the_same_models(fitted):
     assert {(r["model"], r["date"], r["product"]): r["raw_prediction"] for r in found} == pytest.approx(scores(rows, names, models))
 
 
-@pytest.mark.parametrize("job", [model_jobs.backtest_forecast])
+@pytest.mark.parametrize("job", [model_jobs.backtest_forecast, model_jobs.input_group_value])
 def test_rows_of_many_models_carry_bins_instead_of_features(spark, small, monkeypatch, job):
     class Seen(Exception):
         pass
